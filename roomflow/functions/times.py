@@ -41,7 +41,7 @@ def parse_event_time(ts_date: Column, ts_time: Column) -> Column:
     minute and second 0-59.  Anything else gives NULL.
     """
     date_ok = ts_date.rlike(r"^[0-9]{8}\z")
-    day = F.try_to_date(ts_date, F.lit("yyyyMMdd"))
+    day = F.try_to_date(ts_date, "yyyyMMdd")
     time_ok = ts_time.rlike(r"^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z")
     hms = F.split(ts_time, ":")
     h = F.get(hms, 0).cast("int")

@@ -98,7 +98,7 @@ def classify_messages(parsed: DataFrame, max_past_days: int = 1000, max_future_d
             "outcome",
             F.coalesce(F.col("issue"), F.concat(F.lit("skew_"), F.col("skew")), F.lit("ok")),
         )
-        .withColumn("accepted", F.col("outcome").isin("ok", COUNTED_ISSUE))
+        .withColumn("accepted", judged & F.col("skew").isNull())
     )
 
 

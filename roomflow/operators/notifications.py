@@ -59,7 +59,7 @@ def decode_body(body):
     two = F.size(parts) == 2
     first = F.substring_index(F.get(parts, 0), "T", 1)
     day_ok = first.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
-    day = F.when(two & day_ok, F.try_to_date(first, F.lit("yyyy-MM-dd")))
+    day = F.when(two & day_ok, F.try_to_date(first, "yyyy-MM-dd"))
     digits = F.regexp_extract(F.get(parts, 1), COUNT_PADDING, 1)
     count_ok = F.get(parts, 1).rlike(COUNT_PADDING)
     move_count = F.when(two & count_ok, digits.try_cast("long"))
