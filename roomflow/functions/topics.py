@@ -68,4 +68,4 @@ def matches_pattern(key: Column, pattern: str | None) -> Column:
 
 def matches_pattern_col(key: Column, pattern: Column) -> Column:
     """Predicate: the routing key matches a pattern held in a column."""
-    return F.coalesce(dotted(key).rlike(pattern_regex_col(pattern)), F.lit(False))
+    return F.coalesce(F.regexp(dotted(key), pattern_regex_col(pattern)), F.lit(False))

@@ -164,8 +164,8 @@ def subscriber_deliveries(notices: DataFrame, bindings: DataFrame) -> DataFrame:
         ).alias("anchor"),
     ).select("notice_id", "routing_key", "published_ts", "anchor.anchor_side", "anchor.anchor_word")
 
-    received = (F.col("bound_ts") <= F.col("published_ts")) & dotted(F.col("routing_key")).rlike(
-        F.col("pattern_regex")
+    received = (F.col("bound_ts") <= F.col("published_ts")) & F.regexp(
+        dotted(F.col("routing_key")), F.col("pattern_regex")
     )
     cols = ["binding_id", "subscriber", "notice_id", "routing_key", "published_ts"]
 
