@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 def utf8_or_null(binary: Column) -> Column:
     """Decode bytes as UTF-8 text; NULL when the bytes are not valid UTF-8."""
-    text = binary.cast("string")
-    return F.when(F.is_valid_utf8(text), text)
+    return F.try_validate_utf8(binary.cast("string"))
 
 
 def strip_trailing_line_feeds(text: Column) -> Column:

@@ -33,22 +33,23 @@ def whole_seconds_between(start: Column, end: Column) -> Column:
     return F.unix_seconds(end) - F.unix_seconds(start)
 
 
+# Date ``yyyyMMdd`` (eight digits), a space, then ``H:m:s`` with one or two
+# digits per part; the whole text must match.
+EVENT_TIME_TEXT = r"^([0-9]{8} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})\z"
+
+
 def parse_event_time(ts_date: Column, ts_time: Column) -> Column:
     """Event time from a ``yyyyMMdd`` date and an ``H:m:s`` time, in UTC.
 
     The date must be exactly eight ASCII digits forming a real calendar date;
     the time must be three parts of one or two digits with hour 0-23 and
-    minute and second 0-59.  Anything else gives NULL.
+    minute and second 0-59.  Anything else gives NULL.  An explicit ``+0000``
+    offset makes the result independent of the session time zone, and each
+    input is referenced once, so the expression stays small when the
+    optimizer inlines it into filters.
     """
-    date_ok = ts_date.rlike(r"^[0-9]{8}\z")
-    day = F.try_to_date(ts_date, "yyyyMMdd")
-    time_ok = ts_time.rlike(r"^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z")
-    hms = F.split(ts_time, ":")
-    h = F.get(hms, 0).cast("int")
-    m = F.get(hms, 1).cast("int")
-    s = F.get(hms, 2).cast("int")
-    valid = date_ok & time_ok & day.isNotNull() & (h <= 23) & (m <= 59) & (s <= 59)
-    return F.when(valid, day_plus_seconds(day, h * 3600 + m * 60 + s))
+    text = F.regexp_extract(F.concat(ts_date, F.lit(" "), ts_time), EVENT_TIME_TEXT, 1)
+    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyyMMdd H:m:s Z"))
 
 
 def iso_day_end(day: Column) -> Column:

@@ -46,17 +46,15 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     through.  Invalid UTF-8 gives NULL fields and a NULL ``n_fields``.
     """
     fields = split_lines(strip_trailing_line_feeds(utf8_or_null(F.col("body"))))
-    parsed = (
-        messages.withColumn("_fields", fields)
-        .withColumn("part_id", F.get("_fields", 0))
-        .withColumn("ts_date", F.get("_fields", 1))
-        .withColumn("ts_time", F.get("_fields", 2))
-        .withColumn("room", F.get("_fields", 3))
-        .withColumn("n_fields", F.size("_fields"))
-        .withColumn("n_fields", F.when(F.col("_fields").isNotNull(), F.col("n_fields")))
-        .drop("_fields")
+    parsed = messages.withColumn("_fields", fields).select(
+        "*",
+        F.get("_fields", 0).alias("part_id"),
+        F.get("_fields", 1).alias("ts_date"),
+        F.get("_fields", 2).alias("ts_time"),
+        F.get("_fields", 3).alias("room"),
+        F.array_size("_fields").alias("n_fields"),
     )
-    return parsed.withColumn("event_ts", parse_event_time(F.col("ts_date"), F.col("ts_time")))
+    return parsed.drop("_fields").withColumn("event_ts", parse_event_time(F.col("ts_date"), F.col("ts_time")))
 
 
 def issue_expr():
@@ -69,36 +67,52 @@ def issue_expr():
     )
 
 
+def _lag_micros():
+    """Microseconds from event time to the broker's receive time (NULL if either is)."""
+    return F.unix_micros("ingest_ts") - F.unix_micros("event_ts")
+
+
 def skew_expr(max_past_days: int = 1000, max_future_days: int = 1):
     """'past' or 'future' when the event time lies beyond the bounds around
     ``ingest_ts`` (both exclusive); NULL otherwise or when ``ingest_ts`` is NULL."""
-    ev = F.unix_micros("event_ts")
-    ing = F.unix_micros("ingest_ts")
-    return (
-        F.when(F.col("ingest_ts").isNull(), F.lit(None).cast("string"))
-        .when(ev < ing - F.lit(max_past_days * MICROS_PER_DAY), F.lit("past"))
-        .when(ev > ing + F.lit(max_future_days * MICROS_PER_DAY), F.lit("future"))
+    lag = _lag_micros()
+    return F.when(lag > F.lit(max_past_days * MICROS_PER_DAY), F.lit("past")).when(
+        lag < F.lit(-max_future_days * MICROS_PER_DAY), F.lit("future")
     )
 
 
+def accepted_expr(max_past_days: int = 1000, max_future_days: int = 1):
+    """True for rows that become events: four or more fields, a readable event
+    time, and no clock skew.
+
+    Written so that each parsed value is referenced once: the skew window
+    ``-future <= lag <= past`` is tested as ``|lag - centre| <= half-width``
+    (both whole, as day lengths in microseconds are even).  Filters are pushed
+    into the scan's stage with their inputs inlined, so a compact predicate
+    keeps the generated code small.
+    """
+    past = max_past_days * MICROS_PER_DAY
+    future = max_future_days * MICROS_PER_DAY
+    within = F.abs(_lag_micros() - F.lit((past - future) // 2)) <= F.lit((past + future) // 2)
+    return (F.col("n_fields") >= 4) & F.coalesce(within, F.col("event_ts").isNotNull())
+
+
 def classify_messages(parsed: DataFrame, max_past_days: int = 1000, max_future_days: int = 1) -> DataFrame:
-    """Add ``issue``, ``skew`` and ``outcome`` to parsed messages.
+    """Add ``issue``, ``skew``, ``outcome`` and ``accepted`` to parsed messages.
 
     ``skew`` is only judged for rows that could be accepted (no issue, or
     ``extra_fields``).  ``outcome`` is the issue, else ``skew_past`` /
     ``skew_future``, else ``ok``.
     """
-    issue = issue_expr()
-    judged = issue.isNull() | (issue == COUNTED_ISSUE)
-    skew = F.when(judged, skew_expr(max_past_days, max_future_days))
+    skew = F.when(F.col("n_fields") >= 4, skew_expr(max_past_days, max_future_days))
     return (
-        parsed.withColumn("issue", issue)
+        parsed.withColumn("issue", issue_expr())
         .withColumn("skew", skew)
         .withColumn(
             "outcome",
             F.coalesce(F.col("issue"), F.concat(F.lit("skew_"), F.col("skew")), F.lit("ok")),
         )
-        .withColumn("accepted", judged & F.col("skew").isNull())
+        .withColumn("accepted", accepted_expr(max_past_days, max_future_days))
     )
 
 
@@ -136,8 +150,8 @@ def timestamp_skew(messages: DataFrame, max_past_days: int = 1000, max_future_da
 
 def accepted_rows(messages: DataFrame, max_past_days: int = 1000, max_future_days: int = 1) -> DataFrame:
     """Accepted events before de-duplication: stateless, usable on a stream."""
-    classified = classify_messages(parse_messages(messages), max_past_days, max_future_days)
-    return classified.filter(F.col("accepted")).select(
+    parsed = parse_messages(messages)
+    return parsed.filter(accepted_expr(max_past_days, max_future_days)).select(
         "delivery_id", "part_id", "event_ts", "room", "ingest_ts", "redelivered"
     )
 
