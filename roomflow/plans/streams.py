@@ -22,10 +22,13 @@ from roomflow.operators.messages import accepted_rows
 from roomflow.session import run_dir, use_utc
 from roomflow.sources import store
 from roomflow.sources.tables import stream_table
-from roomflow.streaming import live
+from roomflow.sources.tables import read_table
+from roomflow.streaming import alerts, live
 
 # Short lateness for the late-data variant of the daily counts.
 SHORT_LATENESS = "1 hour"
+# Lateness of the live alerts: how long they wait for out-of-order events.
+ALERT_LATENESS = "15 minutes"
 # How long a repeated notice is remembered by the subscriber.
 NOTICE_LATENESS = "7 days"
 
@@ -185,3 +188,14 @@ def notification_client(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/text").select("notice_id", "message_text").withColumn(
         "notice_id", F.col("notice_id").cast("long")
     )
+
+
+def live_alerts_stream(spark: SparkSession, data_dir: str, lateness: str = ALERT_LATENESS) -> DataFrame:
+    """Overstay, reminder and warning alerts raised by the live stream, from an
+    exactly-once file sink."""
+    out = run_dir(spark, "live_alerts_stream")
+    limits = read_table(spark, data_dir, "stay_limits")
+    rules = read_table(spark, data_dir, "visit_rules")
+    raised = alerts.live_alerts(accepted_rows(_messages(spark, data_dir, 1)), limits, rules, lateness)
+    _run(live.start_files(raised, f"{out}/alerts", f"{out}/checkpoint", trigger=None))
+    return spark.read.schema(alerts.ALERTS).parquet(f"{out}/alerts")

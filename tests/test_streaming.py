@@ -158,3 +158,44 @@ def test_stream_fan_out_pairs_log_and_topic(spark, scratch_dir):
     row = by_key[("100123", dt.date(2023, 3, 1))]
     assert row.log_line == "On 1/3/23, person 100123 moved 3 times"
     assert bytes(row.body) == b"2023-03-01T23:59:59.999Z,3"
+
+
+def test_live_alerts_fire_for_a_silent_person(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    day1 = dt.datetime(2023, 3, 1, tzinfo=UTC)
+    at = lambda days, hours: day1 + dt.timedelta(days=days, hours=hours)
+    body = lambda p, t, room: f"{p}\n{t:%Y%m%d}\n{t:%H:%M:%S}\n{room}"
+    # Made-up events: p1 visits the kitchen on day 1, then stays in the
+    # bedroom and goes silent; p2 keeps sending from the bathroom.
+    files = [
+        [msg(1, body("p1", at(0, 12), "Kitchen"), at(0, 12)), msg(2, body("p1", at(0, 13), "Bedroom"), at(0, 13)),
+         msg(3, body("p2", at(0, 10), "Bathroom"), at(0, 10))],
+        [msg(4, body("p1", at(1, 9), "Bedroom"), at(1, 9))],
+        [msg(5, body("p2", at(2, 10), "Bathroom"), at(2, 10))],
+    ]
+    land(landing, files)
+    pq.write_table(
+        pa.table({"limit_id": [1], "part_id": pa.array([None], pa.string()), "room": ["Bedroom"],
+                  "max_stay_s": [3600]}),
+        os.path.join(landing, "stay_limits.parquet"),
+    )
+    pq.write_table(
+        pa.table({"rule_id": ["lunch"], "part_id": pa.array([None], pa.string()), "room": ["Kitchen"],
+                  "start_s": pa.array([11 * 3600], pa.int32()), "remind_s": pa.array([15 * 3600], pa.int32()),
+                  "warn_s": pa.array([17 * 3600], pa.int32())}),
+        os.path.join(landing, "visit_rules.parquet"),
+    )
+    got = sorted(
+        (r.part_id, r.kind, r.day, r.alert_at) for r in streams.live_alerts_stream(spark, landing).collect()
+    )
+    naive = lambda t: t.replace(tzinfo=None)
+    d = lambda n: (day1 + dt.timedelta(days=n)).date()
+    assert got == sorted([
+        ("p1", "overstay", None, naive(at(0, 14))),
+        ("p1", "reminder", d(1), naive(at(1, 15))),
+        ("p1", "warning", d(1), naive(at(1, 17))),
+        ("p2", "reminder", d(0), naive(at(0, 15))),
+        ("p2", "warning", d(0), naive(at(0, 17))),
+        ("p2", "reminder", d(1), naive(at(1, 15))),
+        ("p2", "warning", d(1), naive(at(1, 17))),
+    ])
