@@ -286,6 +286,11 @@ def csv_inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.inferred_scan(csv_lines.read_readings(_lines(spark, data_dir)).drop("line_id"))
 
 
+def encode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid export lines as sensor-queue message bodies, keyed by line."""
+    return csv_lines.encode_readings(csv_lines.read_readings(_lines(spark, data_dir)))
+
+
 def first_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.first_readings(csv_lines.read_readings(_lines(spark, data_dir)))
 
