@@ -10,8 +10,10 @@ run per person and bucket; the one neighbour that lies in another bucket is
 taken from a small per-bucket summary (first and last event of each bucket),
 which has one row per person and bucket, not per event.
 
-The events are shuffled once, on (person, bucket); every later window and
-aggregate reuses that partitioning.  Exact copies of a delivery and repeated
+The narrow events (person, time, room) are written once below the shared
+folder, so the day counts and every branch of a plan read them instead of
+parsing the raw messages again; they are then shuffled on (person, bucket),
+and later windows and aggregates reuse that partitioning.  Exact copies of a delivery and repeated
 entries of the same room never change a neighbour's room, so the operators
 here work on accepted rows without the delivery de-duplication.
 """
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from roomflow.functions.times import SECONDS_PER_DAY, utc_day, whole_seconds_between
 from roomflow.plans.sizing import broadcast_if_small
+from roomflow.session import cut_lineage
 
 DEFAULT_BUCKET_ROWS = 2_000_000
 
@@ -38,7 +41,7 @@ def bucketed(events: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataF
     checked size.
     """
     day_no = F.unix_date(utc_day(F.col("event_ts"))).cast("long")
-    events = events.withColumn("_day_no", day_no)
+    events = cut_lineage(events.withColumn("_day_no", day_no), "bucketed_events")
     busy = (
         events.groupBy("part_id", "_day_no")
         .agg(F.count(F.lit(1)).alias("_n"))

@@ -36,3 +36,18 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/roomflow/{job}/{uuid.uuid4().hex}"
+
+
+
+def cut_lineage(df, job: str = "intermediate"):
+    """Write ``df`` once as Parquet below the shared folder and read it back.
+
+    Used where one expensive intermediate (parsed, validated events) feeds
+    several branches of a plan: each branch then reads the narrow stored
+    rows instead of scanning and parsing the raw input again, and a lost
+    executor recomputes from the stored rows, not from the raw messages.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
