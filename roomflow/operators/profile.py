@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
+from roomflow.plans.sizing import broadcast_if_small
+from roomflow.session import cut_lineage
+
 INTEGER_TEXT = r"^-?[0-9]{1,18}\z"
 NUMERIC_COLUMNS = ("part_id", "ts_date")
 TEXT_COLUMNS = ("ts_time", "room")
@@ -157,13 +160,29 @@ def profile_correlations(view: DataFrame, a: str = "part_id", b: str = "ts_date"
 def average_ranks(values: DataFrame, column: str) -> DataFrame:
     """(value, rank) with ranks counted from 1 and ties given their mean rank.
 
-    Works on the distinct values with their counts (a partial aggregate), so
-    the ordered running count covers distinct values, not rows.
+    Works on the distinct values with their counts (a partial aggregate).
+    The running count is distributed: the distinct values are range
+    partitioned and stored, so each stored partition holds one contiguous
+    value range; a small table of partition totals (one row per partition)
+    gives each partition its offset, and the ordered running count then runs
+    per partition.  No task ever holds more than one range.
     """
     counts = values.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    ordered = Window.orderBy(column).rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("_n").over(ordered), F.lit(0))
-    return counts.select(column, (before + (F.col("_n") + 1) / 2.0).alias(f"{column}_rank"))
+    ranged = cut_lineage(
+        counts.repartitionByRange(column).withColumn("_part", F.spark_partition_id()), "rank_ranges"
+    )
+    totals = ranged.groupBy("_part").agg(F.sum("_n").alias("_total"))
+    offsets = totals.select(
+        "_part",
+        F.coalesce(
+            F.sum("_total").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    ordered = Window.partitionBy("_part").orderBy(column).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("_offset") + F.coalesce(F.sum("_n").over(ordered), F.lit(0))
+    return ranged.join(broadcast_if_small(offsets), ["_part"]).select(
+        column, (before + (F.col("_n") + 1) / 2.0).alias(f"{column}_rank")
+    )
 
 
 def profile_rank_correlations(view: DataFrame, a: str = "part_id", b: str = "ts_date") -> DataFrame:

@@ -139,3 +139,22 @@ def test_stays_match_brute_force_across_buckets(spark):
     for bucket_rows in (3, 1_000_000):
         got = stays.stays(df, bucket_rows).collect()
         assert sorted((r.part_id, r.room, r.entered_at, r.left_at) for r in got) == expected
+
+
+def test_rank_correlation_matches_pandas(spark):
+    import pandas as pd
+
+    from roomflow.operators import profile
+
+    rnd = random.Random(5)
+    rows = [(rnd.randrange(0, 40), rnd.randrange(0, 15) + 0.5 * rnd.random()) for _ in range(500)]
+    rows += [(None, 1.0), (3, None)]
+    df = spark.createDataFrame(rows, "a long, b double").repartition(5)
+    got = profile.profile_rank_correlations(df, "a", "b").first().r
+    clean = pd.DataFrame([r for r in rows if None not in r], columns=["a", "b"])
+    spearman = clean["a"].rank(method="average").corr(clean["b"].rank(method="average"))
+    assert abs(got - spearman) < 1e-9
+    values = df.select("a").dropna()
+    ranks = {r.a: r.a_rank for r in profile.average_ranks(values, "a").collect()}
+    plain = values.toPandas()["a"]
+    assert all(abs(ranks[v] - rk) < 1e-9 for v, rk in zip(plain, plain.rank(method="average")))
