@@ -147,6 +147,77 @@ ROOM_OCCUPANCY_SQL = (
 SELECT room, count(*) AS people FROM latest GROUP BY room"""
 )
 
+# Per-person event order: the previous event's room (NULL for the first).
+_ORDERED = r""", ordered AS (
+    SELECT part_id, event_ts, room,
+           lag(room) OVER (PARTITION BY part_id ORDER BY event_ts, room) AS prev_room
+    FROM accepted
+),
+stay_rows AS (
+    SELECT part_id, room, event_ts AS entered_at,
+           lead(event_ts) OVER (PARTITION BY part_id ORDER BY event_ts, room) AS left_at
+    FROM ordered WHERE prev_room IS NULL OR prev_room <> room
+),
+stays AS (
+    SELECT part_id, room, entered_at, left_at,
+           CAST(epoch(date_trunc('second', left_at)) - epoch(date_trunc('second', entered_at)) AS BIGINT) AS duration_s
+    FROM stay_rows
+)
+"""
+
+STAYS_SQL = "WITH" + _PARSED + _ORDERED + "SELECT part_id, room, entered_at, left_at, duration_s FROM stays"
+
+ROOM_CHANGES_SQL = (
+    "WITH"
+    + _PARSED
+    + _ORDERED
+    + """SELECT part_id, CAST(event_ts AS DATE) AS day,
+       count(*) FILTER (WHERE prev_room IS NOT NULL AND prev_room <> room) AS changes
+FROM ordered GROUP BY ALL"""
+)
+
+ROOM_TRANSITIONS_SQL = (
+    "WITH"
+    + _PARSED
+    + _ORDERED
+    + """SELECT prev_room AS from_room, room AS to_room, count(*) AS moves
+FROM ordered WHERE prev_room <> room GROUP BY ALL"""
+)
+
+TIME_IN_ROOMS_SQL = (
+    "WITH"
+    + _PARSED
+    + _ORDERED
+    + """SELECT part_id, room, count(*) AS n_stays, CAST(sum(duration_s) AS BIGINT) AS total_s, max(duration_s) AS max_s
+FROM stays WHERE duration_s IS NOT NULL GROUP BY ALL"""
+)
+
+_DECODED = r"""
+notices AS (
+    SELECT DISTINCT ON (notice_id) notice_id, routing_key, body FROM movement_notices
+),
+parts AS (
+    SELECT notice_id, routing_key, string_split(try(decode(body)), ',') AS p FROM notices
+),
+decoded AS (
+    SELECT notice_id, routing_key AS part_id,
+        CASE WHEN len(p) = 2 AND regexp_full_match(split_part(p[1], 'T', 1), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             THEN CAST(try_strptime(split_part(p[1], 'T', 1), '%Y-%m-%d') AS DATE) END AS day,
+        CASE WHEN len(p) = 2 AND regexp_full_match(p[2], '[ \t\n\r]*[+-]?[0-9]+[ \t\n\r]*')
+             THEN TRY_CAST(trim(p[2], ' ' || chr(9) || chr(10) || chr(13)) AS BIGINT) END AS move_count
+    FROM parts
+)
+"""
+
+DECODE_NOTIFICATIONS_SQL = "WITH" + _DECODED + "SELECT notice_id, part_id, day, move_count FROM decoded"
+
+LATEST_NOTIFIED_COUNTS_SQL = (
+    "WITH"
+    + _DECODED
+    + """SELECT part_id, day, max(move_count) AS move_count, count(DISTINCT notice_id) AS notices
+FROM decoded WHERE day IS NOT NULL AND move_count IS NOT NULL GROUP BY ALL"""
+)
+
 # Query name -> reference SQL, for the queries stated above.
 REFERENCE_SQL = {
     "parse_messages": PARSE_MESSAGES_SQL,
@@ -163,4 +234,10 @@ REFERENCE_SQL = {
     "lag_report": LAG_REPORT_SQL,
     "room_popularity": ROOM_POPULARITY_SQL,
     "room_occupancy": ROOM_OCCUPANCY_SQL,
+    "stays": STAYS_SQL,
+    "room_changes": ROOM_CHANGES_SQL,
+    "room_transitions": ROOM_TRANSITIONS_SQL,
+    "time_in_rooms": TIME_IN_ROOMS_SQL,
+    "decode_notifications": DECODE_NOTIFICATIONS_SQL,
+    "latest_notified_counts": LATEST_NOTIFIED_COUNTS_SQL,
 }

@@ -14,7 +14,8 @@ from roomflow.schemas import TABLES
 
 from conftest import assert_same_rows
 
-JOBS = {name: getattr(batch, name) for name in REFERENCE_SQL}
+JOBS = {name: getattr(batch, name) for name in REFERENCE_SQL if name != "stays"}
+JOBS["stays"] = batch.stays_job
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
