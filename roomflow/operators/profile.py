@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
-from roomflow.plans.sizing import broadcast_if_small
-from roomflow.session import cut_lineage
 
 INTEGER_TEXT = r"^-?[0-9]{1,18}\z"
 NUMERIC_COLUMNS = ("part_id", "ts_date")
@@ -157,20 +155,28 @@ def profile_correlations(view: DataFrame, a: str = "part_id", b: str = "ts_date"
     return _pearson(pairs, a, b).select(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), "r")
 
 
-def average_ranks(values: DataFrame, column: str) -> DataFrame:
-    """(value, rank) with ranks counted from 1 and ties given their mean rank.
+def average_ranks(values: DataFrame, column: str, ranges: int | None = None) -> DataFrame:
+    """(value, rank) of a numeric column, ranks counted from 1 and ties given
+    their mean rank.
 
     Works on the distinct values with their counts (a partial aggregate).
-    The running count is distributed: the distinct values are range
-    partitioned and stored, so each stored partition holds one contiguous
-    value range; a small table of partition totals (one row per partition)
-    gives each partition its offset, and the ordered running count then runs
-    per partition.  No task ever holds more than one range.
+    The running count is distributed: the value span is cut into ``ranges``
+    equal-width ranges (the shuffle partition count by default) from its
+    minimum and maximum, a table of range totals (one row per range) gives
+    each range its offset, and the ordered running count runs per range.
+    No task ever holds more than one range of distinct values.
     """
+    spark = values.sparkSession
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = values.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = cut_lineage(
-        counts.repartitionByRange(column).withColumn("_part", F.spark_partition_id()), "rank_ranges"
-    )
+    span = counts.agg(F.min(column).cast("double").alias("lo"), F.max(column).cast("double").alias("hi")).first()
+    lo, hi = span.lo, span.hi
+    if lo is None or hi <= lo:
+        part = F.lit(0)
+    else:
+        scaled = F.floor((F.col(column).cast("double") - F.lit(lo)) / F.lit(hi - lo) * ranges)
+        part = F.least(scaled, F.lit(ranges - 1)).cast("int")
+    ranged = counts.withColumn("_part", part)
     totals = ranged.groupBy("_part").agg(F.sum("_n").alias("_total"))
     offsets = totals.select(
         "_part",
@@ -180,7 +186,8 @@ def average_ranks(values: DataFrame, column: str) -> DataFrame:
     )
     ordered = Window.partitionBy("_part").orderBy(column).rowsBetween(Window.unboundedPreceding, -1)
     before = F.col("_offset") + F.coalesce(F.sum("_n").over(ordered), F.lit(0))
-    return ranged.join(broadcast_if_small(offsets), ["_part"]).select(
+    # offsets has at most ``ranges`` rows, so it is broadcast by construction
+    return ranged.join(F.broadcast(offsets), ["_part"]).select(
         column, (before + (F.col("_n") + 1) / 2.0).alias(f"{column}_rank")
     )
 

@@ -18,18 +18,23 @@ from roomflow.schemas import READINGS
 QUOTED_FIELD = r'"(?:[^"]|"")*"'
 PLAIN_FIELD = r'[^",]*'
 FIELD = f"(?:{QUOTED_FIELD}|{PLAIN_FIELD})"
-# A whole line of well-quoted fields, and one field with its leading separator.
+# A whole line of well-quoted fields, any number of them.
 WELL_QUOTED_LINE = f"^{FIELD}(?:,{FIELD})*\\z"
-ONE_FIELD = f"(?:^|,)({QUOTED_FIELD}|{PLAIN_FIELD})"
 
 N_FIELDS = len(READINGS.fields)
+# A good data line: exactly four well-quoted fields, each one group.
+GOOD_LINE = "^" + ",".join([f"({FIELD})"] * N_FIELDS) + "\\z"
 
 
 def _field_value(raw):
-    """Text of one raw field: unquoted and unescaped, or NULL when empty and unquoted."""
-    quoted = raw.startswith('"')
-    inner = F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), '""', '"')
-    return F.when(quoted, inner).when(raw == "", F.lit(None).cast("string")).otherwise(raw)
+    """Text of one raw field: unquoted and unescaped, or NULL when empty and unquoted.
+
+    A plain field holds no quote, so removing the outer quotes and then
+    halving doubled quotes is right for both kinds; ``raw`` is referenced
+    twice, which keeps the expression small where filters inline it.
+    """
+    unquoted = F.regexp_replace(F.regexp_replace(raw, r'(?s)^"(.*)"\z', "$1"), '""', '"')
+    return F.when(raw != "", unquoted)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -37,26 +42,28 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Headers (line 1 of each file, whatever its text) and empty lines are
     skipped.  ``issue`` is NULL for a good line, ``bad_quoting`` or
-    ``wrong_field_count`` otherwise.
+    ``wrong_field_count`` otherwise.  A good line is one match of the
+    four-field pattern, whose groups are the fields, so the good-line test
+    and each field read the line once.
     """
     data = lines.filter((F.col("line_no") != 1) & (F.col("line") != ""))
-    well_quoted = F.col("line").rlike(WELL_QUOTED_LINE)
-    raw = F.when(well_quoted, F.regexp_extract_all(F.col("line"), F.lit(ONE_FIELD), 1))
-    parsed = data.withColumn("_raw", raw).withColumn("n_fields", F.size("_raw"))
-    issue = F.when(~well_quoted, F.lit("bad_quoting")).when(
-        F.col("n_fields") != N_FIELDS, F.lit("wrong_field_count")
-    )
-    parsed = parsed.withColumn("issue", issue).withColumn(
-        "n_fields", F.when(well_quoted, F.col("n_fields"))
-    )
-    for i, field in enumerate(READINGS.fields):
-        parsed = parsed.withColumn(field.name, F.when(F.col("issue").isNull(), _field_value(F.get("_raw", i))))
-    return parsed.drop("_raw")
+    line = F.col("line")
+    well_quoted = line.rlike(WELL_QUOTED_LINE)
+    good = line.rlike(GOOD_LINE)
+    issue = F.when(~well_quoted, F.lit("bad_quoting")).when(~good, F.lit("wrong_field_count"))
+    # separators are the commas left once every quoted field is removed
+    n_fields = F.when(well_quoted, F.size(F.split(F.regexp_replace(line, QUOTED_FIELD, ""), ",", -1)))
+    fields = [
+        F.when(good, _field_value(F.regexp_extract(line, GOOD_LINE, i + 1))).alias(f.name)
+        for i, f in enumerate(READINGS.fields)
+    ]
+    return data.select("*", n_fields.alias("n_fields"), issue.alias("issue"), *fields)
 
 
 def read_readings(lines: DataFrame) -> DataFrame:
     """Good data lines as readings: line_id and the four text fields."""
-    return parse_lines(lines).filter(F.col("issue").isNull()).select("line_id", *READINGS.fieldNames())
+    good = parse_lines(lines).filter(F.col("line").rlike(GOOD_LINE))
+    return good.select("line_id", *READINGS.fieldNames())
 
 
 def line_issues(lines: DataFrame) -> DataFrame:

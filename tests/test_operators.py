@@ -158,3 +158,37 @@ def test_rank_correlation_matches_pandas(spark):
     ranks = {r.a: r.a_rank for r in profile.average_ranks(values, "a").collect()}
     plain = values.toPandas()["a"]
     assert all(abs(ranks[v] - rk) < 1e-9 for v, rk in zip(plain, plain.rank(method="average")))
+
+
+def test_csv_lines_fields_and_issues(spark):
+    from roomflow.sources import csv_lines
+
+    # Made-up export lines: a header, good lines with quoting and empty
+    # fields, and bad lines of each kind.
+    lines = [
+        (1, "f.csv", 1, "customer_id,date,time,room"),
+        (2, "f.csv", 2, "100123,20230301,8:00:00,Kitchen"),
+        (3, "f.csv", 3, ',20230301,8:00:00,"Living, room"'),
+        (4, "f.csv", 4, '"",20230301,8:00:00,"say ""hi"""'),
+        (5, "f.csv", 5, ""),
+        (6, "f.csv", 6, "a,b,c"),
+        (7, "f.csv", 7, ',,,,'),
+        (8, "f.csv", 8, 'a,b"c,d,e'),
+        (9, "f.csv", 9, '"unclosed,b,c,d'),
+        (10, "f.csv", 10, ',"x,y",,'),
+    ]
+    df = spark.createDataFrame(lines, "line_id long, file_name string, line_no int, line string")
+    good = {r.line_id: tuple(r)[1:] for r in csv_lines.read_readings(df).collect()}
+    assert good == {
+        2: ("100123", "20230301", "8:00:00", "Kitchen"),
+        3: (None, "20230301", "8:00:00", "Living, room"),
+        4: ("", "20230301", "8:00:00", 'say "hi"'),
+        10: (None, "x,y", None, None),
+    }
+    issues = {r.line_id: (r.issue, r.n_fields) for r in csv_lines.line_issues(df).collect()}
+    assert issues == {
+        6: ("wrong_field_count", 3),
+        7: ("wrong_field_count", 5),
+        8: ("bad_quoting", None),
+        9: ("bad_quoting", None),
+    }
