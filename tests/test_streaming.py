@@ -163,8 +163,13 @@ def test_stream_fan_out_pairs_log_and_topic(spark, scratch_dir):
 def test_live_alerts_fire_for_a_silent_person(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     day1 = dt.datetime(2023, 3, 1, tzinfo=UTC)
-    at = lambda days, hours: day1 + dt.timedelta(days=days, hours=hours)
-    body = lambda p, t, room: f"{p}\n{t:%Y%m%d}\n{t:%H:%M:%S}\n{room}"
+
+    def at(days, hours):
+        return day1 + dt.timedelta(days=days, hours=hours)
+
+    def body(p, t, room):
+        return f"{p}\n{t:%Y%m%d}\n{t:%H:%M:%S}\n{room}"
+
     # Made-up events: p1 visits the kitchen on day 1, then stays in the
     # bedroom and goes silent; p2 keeps sending from the bathroom.
     files = [
@@ -188,8 +193,13 @@ def test_live_alerts_fire_for_a_silent_person(spark, scratch_dir):
     got = sorted(
         (r.part_id, r.kind, r.day, r.alert_at) for r in streams.live_alerts_stream(spark, landing).collect()
     )
-    naive = lambda t: t.replace(tzinfo=None)
-    d = lambda n: (day1 + dt.timedelta(days=n)).date()
+
+    def naive(t):
+        return t.replace(tzinfo=None)
+
+    def d(n):
+        return (day1 + dt.timedelta(days=n)).date()
+
     assert got == sorted([
         ("p1", "overstay", None, naive(at(0, 14))),
         ("p1", "reminder", d(1), naive(at(1, 15))),
