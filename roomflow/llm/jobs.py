@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomflow.llm import mixing, packing, token_files
+from roomflow.llm import mixing, packing, simhash, token_files
 from roomflow.llm.tokens import token_bytes, tokenizer_file
 from roomflow.session import run_dir
 from roomflow.sources.tables import table_path
@@ -41,3 +41,9 @@ def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_dir(spark, "token-files")
     token_files.write_token_files(documents(spark, data_dir), path, tokenizer_file("word_bpe_49k.json"), FILE_END_ID)
     return token_files.with_checksums(token_files.read_token_files(spark, path))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    groups = simhash.near_duplicates(documents(spark, data_dir).select("doc_id", "text"))
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
