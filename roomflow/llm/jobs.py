@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomflow.llm import mixing, packing, simhash, token_files
+from roomflow.llm import mixing, packing, quality, repeats, simhash, spotsigs, token_files
 from roomflow.llm.tokens import token_bytes, tokenizer_file
 from roomflow.session import run_dir
 from roomflow.sources.tables import table_path
 
 SEQUENCE_TOKENS, PACKING_END_ID, FILE_END_ID = 2048, 0, 2
+#: Documents that score less are rejected.
+LEAST_QUALITY = 0.3
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +49,31 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicates(documents(spark, data_dir).select("doc_id", "text"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def is_held_out() -> Column:
+    """Whether a document's label is kept out of training, for measuring the classifier."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> quality.CompressionClassifier:
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    return quality.train(labels.where(~is_held_out()).select("doc_id", F.col("quality").alias("label")), docs)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; 1 is predicted from LEAST_QUALITY on."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    scored = docs.select("doc_id", quality.quality_score(F.col("text"), quality_model(spark, docs, data_dir)).alias("score"))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SpotSigs fingerprint of every document, and its likeness to an edited text and to the next document."""
+    return spotsigs.fingerprint_with_edit(documents(spark, data_dir).select("doc_id", "text"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 50-word passages that an earlier document has."""
+    kept = repeats.remove_repeats(documents(spark, data_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
