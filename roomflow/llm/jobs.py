@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomflow.llm import mixing, packing, quality, repeats, simhash, spotsigs, token_files
+from roomflow.llm import mixing, packing, pii, quality, repeats, simhash, spotsigs, token_files
 from roomflow.llm.tokens import token_bytes, tokenizer_file
 from roomflow.session import run_dir
 from roomflow.sources.tables import table_path
@@ -77,3 +77,18 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the 50-word passages that an earlier document has."""
     kept = repeats.remove_repeats(documents(spark, data_dir))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data found in every document: counts of the fixed kinds, a digest of their places, and all places."""
+    found = pii.find_personal_data(documents(spark, data_dir).select("doc_id", "text"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("rule_spans", lambda s: s["kind"] == pii.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, pii.PATTERNS),
+        F.sha2(pii.written(F.col("rule_spans")).cast("binary"), 256).alias("base_sha256"),
+        pii.written(F.col("spans")).alias("spans"),
+    )
