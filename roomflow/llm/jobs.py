@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomflow.llm import mixing, packing, pii, quality, repeats, simhash, spotsigs, token_files
+from roomflow.llm import mixing, packing, pii, quality, repeats, simhash, spotsigs, token_counts, token_files, topk
 from roomflow.llm.tokens import token_bytes, tokenizer_file
 from roomflow.session import run_dir
 from roomflow.sources.tables import table_path
@@ -92,3 +92,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(pii.written(F.col("rule_spans")).cast("binary"), 256).alias("base_sha256"),
         pii.written(F.col("spans")).alias("spans"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product for every 50th embedding, on components in 1/256 steps."""
+    table = spark.read.parquet(table_path(data_dir, "embeddings"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))  # NaN is above infinity
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return topk.top_k(table.where(finite).select("vec_id", steps.alias("vector")), F.col("vec_id") % 50 == 0)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document under a unigram vocabulary."""
+    count = token_counts.token_count(F.col("text"), tokenizer_file("piece_bpe_32k.model"))
+    return documents(spark, data_dir).select("doc_id", count.alias("n_tokens"))
