@@ -27,7 +27,7 @@ MOST_LABELLED = 3_000
 DICTIONARY_BYTES, EXCERPT_CHARS = 400_000, 1_000
 LEVEL = 3
 #: Penalty on the calibration's weights.
-RIDGE = 0.01
+RIDGE = 1.0
 
 
 @dataclass
