@@ -31,7 +31,7 @@ def components(links: DataFrame) -> DataFrame:
         moved = edges.join(least, F.col("a") == F.col("node")).where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         return moved.union(least)
 
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     state = None
     while True:
         edges = to_smaller(to_larger(edges)).distinct().checkpoint()
