@@ -94,16 +94,20 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                 halves = np.asarray(one.column("halves").flatten()).view(np.uint64)
                 starts = np.flatnonzero(np.isin(half_windows(words, window), halves))
                 a, b = (window_hashes(words, window, k)[starts].view(np.int64) for k in (0, 1))
-                ids, rows = (one.column(c).take(pa.array(np.zeros(len(starts), np.int64))) for c in ("doc_id", "row"))
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), ids, rows, pa.array(starts.astype(np.int32))], ["a", "b", "doc_id", "row", "start"])
+                order = np.lexsort((b, a))  # one row per different window, with all its places
+                a, b, starts = a[order], b[order], starts[order]
+                new = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])])[: len(a)])
+                places = pa.ListArray.from_arrays(pa.array(np.append(new, len(a)), pa.int32()), pa.array(starts, pa.int32()))
+                ids, rows = (one.column(c).take(pa.array(np.zeros(len(new), np.int64))) for c in ("doc_id", "row"))
+                yield pa.RecordBatch.from_arrays([pa.array(a[new]), pa.array(b[new]), ids, rows, places], ["a", "b", "doc_id", "row", "places"])
 
     # Both joins with the texts read the same shuffled copy of them, and build their tables from the other side.
     dealt = texts.repartition("row")
     windows = dealt.join(candidates.hint("shuffle_hash"), "row").select("text", "halves", "doc_id", "row").mapInArrow(
-        extend, "a long, b long, doc_id long, row long, start int"
+        extend, "a long, b long, doc_id long, row long, places array<int>"
     )
     first = F.min("doc_id").over(Window.partitionBy("a", "b").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0))
-    later = windows.withColumn("first", first).where("first < doc_id").groupBy("row").agg(F.collect_set("start").alias("starts"))
+    later = windows.withColumn("first", first).where("first < doc_id").groupBy("row").agg(F.flatten(F.collect_list("places")).alias("starts"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,8 +118,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                 if starts.is_valid:
                     change = np.zeros(n + 1, np.int64)
                     at = np.asarray(starts.values)
-                    change[at] += 1
-                    change[at + window] -= 1
+                    np.add.at(change, at, 1)  # rows that repeat a document give its places again
+                    np.add.at(change, at + window, -1)
                     words = [words[i] for i in np.flatnonzero(change.cumsum()[:-1] == 0)]
                 kept.append(b" ".join(words).decode())
                 counts.append((n, n - len(words)))
