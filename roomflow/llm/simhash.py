@@ -176,7 +176,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
                 key, at = keys(p[i : i + 1000])
                 yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(p[i : i + 1000][at].view(np.int64))], ["key", "print"])
 
-    keyed = groups.select("print").mapInArrow(key_rows, "key long, print long")
+    # Fingerprints are small and their keys many: keep the tasks from being merged by size.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = groups.select("print").repartition(parts, "print").mapInArrow(key_rows, "key long, print long")
     links = keyed.repartition("key").sortWithinPartitions("key").mapInArrow(find_links, "a long, b long")
     joined = components(links).withColumnRenamed("node", "_node")
     named = groups.join(joined, F.col("print") == F.col("_node"), "left").select(
