@@ -23,11 +23,6 @@ def day_start(day: Column) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)
 
 
-def day_plus_seconds(day: Column, seconds: Column) -> Column:
-    """00:00 UTC of ``day`` plus ``seconds``, as TIMESTAMP."""
-    return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY + seconds.cast("long"))
-
-
 def whole_seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end`` (fractions dropped on each side)."""
     return F.unix_seconds(end) - F.unix_seconds(start)

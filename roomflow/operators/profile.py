@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
+from roomflow.functions.sketches import approximate_distinct
+
 
 INTEGER_TEXT = r"^-?[0-9]{1,18}\z"
 NUMERIC_COLUMNS = ("part_id", "ts_date")
@@ -37,25 +39,25 @@ def profile_overview(view: DataFrame) -> DataFrame:
     nulls = sum((F.col(c).isNull().cast("long") for c in cols), F.lit(0))
     groups = view.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(
-        F.sum("_n").cast("long").alias("n_rows"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_rows"),
         F.lit(len(cols)).cast("int").alias("n_columns"),
         F.coalesce(F.sum(F.col("_n") * nulls), F.lit(0)).cast("long").alias("missing_cells"),
         (F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).cast("long").alias("duplicate_rows"),
     )
 
 
-def profile_columns(view: DataFrame, exact: bool = True, rsd: float = 0.02, accuracy: int = 10_000) -> DataFrame:
+def profile_columns(view: DataFrame, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """One row of statistics per column, from a single aggregate over the view.
 
     Exact quartiles use ``percentile`` (linear interpolation), whose state is
     one count per distinct value; the approximate variant uses
-    ``approx_count_distinct`` and ``percentile_approx`` with bounded state.
+    a distinct-count sketch and ``percentile_approx`` with bounded state.
     """
     aggs = []
     for c in view.columns:
         numeric = isinstance(view.schema[c].dataType, NumericType)
         col = F.col(c)
-        distinct = F.count_distinct(col) if exact else F.approx_count_distinct(col, rsd)
+        distinct = F.count_distinct(col) if exact else approximate_distinct(col)
         if numeric:
             quart = (
                 F.percentile(col, list(QUARTILES))
@@ -146,7 +148,7 @@ def profile_histogram(view: DataFrame, columns=None, bins: int = BINS) -> DataFr
 def _pearson(df: DataFrame, a: str, b: str) -> DataFrame:
     """Pearson r of two columns, NULL with fewer than two rows or a constant column."""
     r = F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b))
-    ok = (F.count(F.lit(1)) >= 2) & (F.stddev_samp(a) > 0) & (F.stddev_samp(b) > 0)
+    ok = (F.count(F.lit(1)) >= 2) & (F.min(a) != F.max(a)) & (F.min(b) != F.max(b))
     return df.agg(F.when(ok, r).alias("r"))
 
 

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomflow.functions.sketches import approximate_distinct
 from roomflow.functions.times import utc_day
 
 SECONDS_PER_HOUR = 3_600
@@ -26,11 +27,6 @@ def room_occupancy(events: DataFrame, as_of: datetime) -> DataFrame:
     return _latest_event(seen).groupBy(F.col("latest.room").alias("room")).agg(F.count(F.lit(1)).alias("people"))
 
 
-def occupancy_from_latest(latest: DataFrame) -> DataFrame:
-    """People per room from rows of (part_id, latest struct(event_ts, room))."""
-    return latest.groupBy(F.col("latest.room").alias("room")).agg(F.count(F.lit(1)).alias("people"))
-
-
 def room_occupancy_timeline(events: DataFrame, first_hour: datetime, last_hour: datetime) -> DataFrame:
     """Occupancy per room at every hour start from ``first_hour`` to ``last_hour``.
 
@@ -78,9 +74,9 @@ def room_occupancy_timeline(events: DataFrame, first_hour: datetime, last_hour:
     ).select(F.timestamp_seconds("h").alias("hour_start"), "room", F.col("people").cast("long").alias("people"))
 
 
-def room_popularity(events: DataFrame, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
+def room_popularity(events: DataFrame, approximate: bool = False) -> DataFrame:
     """Entries and distinct visitors per room and UTC day of event time."""
-    visitors = F.approx_count_distinct("part_id", rsd) if approximate else F.count_distinct("part_id")
+    visitors = approximate_distinct(F.col("part_id")) if approximate else F.count_distinct("part_id")
     return events.groupBy("room", utc_day(F.col("event_ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("entries"), visitors.cast("long").alias("visitors")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomflow.operators import alerts, messages, movement, notifications, profile, quality, rooms, stays
-from roomflow.session import run_dir, use_utc
+from roomflow.session import cut_lineage, run_dir, use_utc
 from roomflow.sources import csv_lines, store
 from roomflow.sources.tables import read_table
 
@@ -73,8 +73,13 @@ def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.parsed_deliveries(_messages(spark, data_dir))
 
 
-def malformed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.malformed_messages(_messages(spark, data_dir))
+def malformed_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every malformed delivery; those that are not counted also go to the ``quarantine`` table in ``out_dir``."""
+    out = out_dir or run_dir(spark, "malformed_messages")
+    messages.malformed_messages(_messages(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/report")
+    report = spark.read.parquet(f"{out}/report")
+    report.filter(F.col("issue") != messages.COUNTED_ISSUE).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return report
 
 
 def timestamp_skew(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +102,7 @@ def publish_daily_counts(spark: SparkSession, data_dir: str, out_dir: str) -> di
     """
     msgs = _messages(spark, data_dir)
     paths = {name: f"{out_dir}/{name}" for name in ("quarantine", "counts", "notifications")}
-    quality.quarantined(msgs).write.mode("overwrite").parquet(paths["quarantine"])
+    messages.one_per_delivery(quality.quarantined(msgs)).write.mode("overwrite").parquet(paths["quarantine"])
     movement.daily_movement_counts(messages.keyed_events(msgs)).write.mode("overwrite").parquet(paths["counts"])
     counts = spark.read.parquet(paths["counts"])
     notifications.encode_notifications(counts).write.mode("overwrite").parquet(paths["notifications"])
@@ -123,17 +128,12 @@ def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def result_store_merge(spark: SparkSession, data_dir: str, cutoff: datetime = MERGE_CUTOFF) -> DataFrame:
-    """Counts of earlier messages, then the later messages merged in twice
-    (the second merge must change nothing); returns the merged table."""
+    """Counts of earlier messages, then the later messages merged in; returns the merged table."""
     msgs = _messages(spark, data_dir)
     path = run_dir(spark, "result_store_merge")
     early = F.col("ingest_ts").isNull() | (F.col("ingest_ts") < F.lit(cutoff))
-    base = movement.daily_movement_counts(messages.keyed_events(msgs.filter(early)))
-    store.write_base_counts(base, path)
-    increment = movement.daily_movement_counts(messages.keyed_events(msgs.filter(~early)))
-    name = f"from_{int(cutoff.timestamp())}"
-    store.merge_counts(increment, path, name)
-    store.merge_counts(increment, path, name)
+    for name, part in (("earlier", early), (f"from_{int(cutoff.timestamp())}", ~early)):
+        store.merge_counts(movement.daily_movement_counts(messages.keyed_events(msgs.filter(part))), path, name)
     return store.read_merged_counts(spark, path)
 
 
@@ -244,8 +244,8 @@ def daily_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- alerts -----------------------------------------------------------------
 
 
-def _overstays(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    rows = _event_rows(spark, data_dir).filter(F.col("event_ts") <= F.lit(as_of))
+def _overstays(spark: SparkSession, data_dir: str, as_of: datetime, rows: DataFrame | None = None) -> DataFrame:
+    rows = (rows or _event_rows(spark, data_dir)).filter(F.col("event_ts") <= F.lit(as_of))
     limits = read_table(spark, data_dir, "stay_limits")
     return alerts.overstay_alerts(stays.stays(rows), limits, as_of)
 
@@ -267,14 +267,18 @@ def missed_visit_alerts(spark: SparkSession, data_dir: str, as_of: datetime = AL
 
 
 def daily_alert_digest(spark: SparkSession, data_dir: str, as_of: datetime = ALERTS_AS_OF) -> DataFrame:
-    missed = alerts.missed_visit_alerts(_event_rows(spark, data_dir), _rules(spark, data_dir), as_of)
-    return alerts.daily_alert_digest(_overstays(spark, data_dir, as_of), missed)
+    rows = cut_lineage(_event_rows(spark, data_dir).select("part_id", "event_ts", "room"), "events")
+    missed = alerts.missed_visit_alerts(rows, _rules(spark, data_dir), as_of)
+    return alerts.daily_alert_digest(_overstays(spark, data_dir, as_of, rows), missed)
 
 
 # --- gateway CSV exports ----------------------------------------------------
 
 
-def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The good readings; bad lines go to the ``quarantine`` table in ``out_dir``."""
+    out = out_dir or run_dir(spark, "csv_scan")
+    csv_lines.line_issues(_lines(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/quarantine")
     return csv_lines.read_readings(_lines(spark, data_dir))
 
 
@@ -283,7 +287,9 @@ def csv_line_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_lines.inferred_scan(csv_lines.read_readings(_lines(spark, data_dir)).drop("line_id"))
+    """Readings with inferred column types; the parsed text is stored once for the look at the types and the cast."""
+    readings = csv_lines.read_readings(_lines(spark, data_dir)).drop("line_id")
+    return csv_lines.inferred_scan(cut_lineage(readings, "readings"))
 
 
 def encode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,9 +315,10 @@ def sensor_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    encoded = csv_lines.encode_readings(csv_lines.read_readings(_lines(spark, data_dir)))
-    events = messages.keyed_events(csv_lines.readings_as_messages(encoded))
-    return movement.daily_movement_counts(events)
+    """Daily counts of the exports' lines.  Every line is its own delivery, so none has copies to drop; the encoded
+    rows are stored first, which keeps the CSV patterns out of the message checks."""
+    encoded = cut_lineage(csv_lines.encode_readings(csv_lines.read_readings(_lines(spark, data_dir))), "encoded-readings")
+    return movement.daily_movement_counts(messages.accepted_rows(csv_lines.readings_as_messages(encoded)))
 
 
 # --- profiling --------------------------------------------------------------
@@ -347,5 +354,5 @@ def profile_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploration job: the whole profile of the CSV readings read with an inferred schema."""
-    return profile.profile_report(csv_inferred_scan(spark, data_dir))
+    return profile.profile_report(cut_lineage(csv_inferred_scan(spark, data_dir), "typed-readings"))
 

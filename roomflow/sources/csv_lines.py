@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from roomflow.schemas import READINGS
 
-QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# Possessive quantifiers match long fields and lines in a loop instead of by recursion.
+QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 PLAIN_FIELD = r'[^",]*'
 FIELD = f"(?:{QUOTED_FIELD}|{PLAIN_FIELD})"
 # A whole line of well-quoted fields, any number of them.
-WELL_QUOTED_LINE = f"^{FIELD}(?:,{FIELD})*\\z"
+WELL_QUOTED_LINE = f"^{FIELD}(?:,{FIELD})*+\\z"
 
 N_FIELDS = len(READINGS.fields)
 # A good data line: exactly four well-quoted fields, each one group.

@@ -31,11 +31,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(path, batch_id))
 
 
-def write_text_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch of a single string column as text lines."""
-    df.write.mode("overwrite").text(batch_path(path, batch_id))
-
-
 def read_batches(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """All batch folders below ``path`` with their ``batch_id`` column."""
     reader = spark.read
@@ -56,32 +51,17 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
 
 # --- incremental upserts ----------------------------------------------------
 #
-# A merged count table is the base counts plus every applied increment, each
-# increment stored under its own name.  Applying an increment again rewrites
-# the same folder, so a repeated merge changes nothing; reading sums the base
-# and the increments per person and day, which raises existing counts and
-# inserts new keys.
-
-
-def write_base_counts(counts: DataFrame, path: str) -> None:
-    counts.select(*COUNTS.fieldNames()).write.mode("overwrite").parquet(f"{path.rstrip('/')}/base")
+# A merged count table is a set of named increments, the counts of the first
+# messages among them.  Applying an increment again rewrites the same folder,
+# so a repeated merge changes nothing; reading sums the increments per person
+# and day, which raises existing counts and inserts new keys.
 
 
 def merge_counts(increment: DataFrame, path: str, name: str) -> None:
     """Merge the counts of new messages into the table under ``name``."""
-    increment.select(*COUNTS.fieldNames()).write.mode("overwrite").parquet(
-        f"{path.rstrip('/')}/increments/name={name}"
-    )
+    increment.select(*COUNTS.fieldNames()).write.mode("overwrite").parquet(f"{path.rstrip('/')}/increment={name}")
 
 
 def read_merged_counts(spark: SparkSession, path: str) -> DataFrame:
-    base = spark.read.schema(COUNTS).parquet(f"{path.rstrip('/')}/base")
-    inc_path = f"{path.rstrip('/')}/increments"
-    parts = base
-    try:
-        increments = spark.read.parquet(inc_path).select(*COUNTS.fieldNames())
-        parts = base.unionByName(increments)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
+    parts = spark.read.schema(COUNTS).parquet(path)
     return parts.groupBy("part_id", "day").agg(F.sum("move_count").cast("long").alias("move_count"))

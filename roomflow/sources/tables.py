@@ -16,31 +16,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "room_messages")
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read one input table as a file stream with its declared schema.
 
     The table's folder is watched for files named like the table, so new
     files dropped beside it (for example ``room_messages.parquet`` parts
-    written by a landing job) are picked up in order of arrival.
+    written by a landing job) are picked up in order of arrival: all new
+    ones at each trigger, or at most ``max_files``.
     """
-    return (
+    reader = (
         spark.readStream.schema(TABLES[name])
         .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", max_files)
-        .option("recursiveFileLookup", "true")
-        .parquet(data_dir.rstrip("/"))
-    )
-
-
-def stream_folder(spark: SparkSession, path: str, name: str, max_files: int = 1) -> DataFrame:
-    """Read a folder of parquet files of table ``name`` as a file stream."""
-    return (
-        spark.readStream.schema(TABLES[name])
-        .option("maxFilesPerTrigger", max_files)
         .option("recursiveFileLookup", "true")
-        .parquet(path)
     )
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(data_dir.rstrip("/"))

@@ -28,7 +28,7 @@ from roomflow.sources import store
 # Allowed lateness behind the largest event time seen (and the skew bound).
 LATENESS = "1000 days"
 # Wire format of log lines: ``On d/m/yy, person P moved N times``.
-LOG_LINE = r"^On (-?[0-9]+)/(-?[0-9]+)/(-?[0-9]+), person (.*) moved (-?[0-9]+) times\z"
+LOG_LINE = r"(?s)^On (-?[0-9]+)/(-?[0-9]+)/(-?[0-9]+), person (.*) moved (-?[0-9]+) times\z"
 
 Sink = Callable[[DataFrame, int], None]
 
@@ -60,14 +60,20 @@ def running_daily_counts(events: DataFrame) -> DataFrame:
 
 
 def unique_events(events: DataFrame) -> DataFrame:
-    """One event per person, event time and room; copies of an event already
-    passed are dropped while the watermark keeps them in state."""
-    return events.select("part_id", "event_ts", "room").dropDuplicates(["part_id", "event_ts", "room"])
+    """One event per person, event time and room, from accepted rows; copies
+    of a delivery are such repeats too, so this is the only state needed."""
+    rows = events.select("part_id", "event_ts", "room").withWatermark("event_ts", LATENESS)
+    return rows.dropDuplicates(["part_id", "event_ts", "room"])
 
 
 def running_lag(events: DataFrame, limit_s: int = quality.LAG_LIMIT_S) -> DataFrame:
-    """Running lag report per UTC arrival day (one small state row per day)."""
-    return quality.lag_report(events, limit_s)
+    """Running lag report per UTC arrival day, from accepted rows.
+
+    Copies of a delivery are dropped by its arrival time, which moves the
+    watermark here, so events from long ago are reported like any other.
+    """
+    arrived = events.filter(F.col("ingest_ts").isNotNull()).withWatermark("ingest_ts", LATENESS)
+    return quality.lag_report(arrived.dropDuplicates(["delivery_id", "ingest_ts"]), limit_s)
 
 
 def latest_positions(events: DataFrame) -> DataFrame:

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from roomflow.plans import batch, streams
 from roomflow.sources import store
@@ -114,9 +116,9 @@ def test_counts_do_not_depend_on_batch_boundaries(spark, scratch_dir):
     land(landing, FILES)
     whole = union_folder(os.path.join(scratch_dir, "whole"), FILES)
     assert_same_rows(
-        streams.stream_daily_counts(spark, landing).collect(), batch.daily_movement_counts(spark, whole).collect()
+        streams.stream_daily_counts(spark, landing, max_files=1).collect(), batch.daily_movement_counts(spark, whole).collect()
     )
-    panes = streams.stream_accumulating_panes(spark, landing)
+    panes = streams.stream_accumulating_panes(spark, landing, max_files=1)
     # person 100123 on 2023-03-01 is counted in the first file and again in the third
     totals = sorted(
         (r.batch_id, r.move_count)
@@ -131,10 +133,10 @@ def test_stream_side_outputs_match_batch(spark, scratch_dir):
     land(landing, FILES)
     whole = union_folder(os.path.join(scratch_dir, "whole"), FILES)
     assert_same_rows(
-        streams.stream_redelivery_dedup(spark, landing).collect(), batch.drop_redeliveries(spark, whole).collect()
+        streams.stream_redelivery_dedup(spark, landing, max_files=1).collect(), batch.drop_redeliveries(spark, whole).collect()
     )
-    assert_same_rows(streams.stream_lag_report(spark, landing).collect(), batch.lag_report(spark, whole).collect())
-    quarantined = streams.stream_malformed_quarantine(spark, landing).select("delivery_id", "reason")
+    assert_same_rows(streams.stream_lag_report(spark, landing, max_files=1).collect(), batch.lag_report(spark, whole).collect())
+    quarantined = streams.stream_malformed_quarantine(spark, landing, max_files=1).select("delivery_id", "reason")
     assert sorted(map(tuple, quarantined.collect())) == [
         (4, "too_few_fields"),
         (5, "bad_encoding"),
@@ -144,7 +146,7 @@ def test_stream_side_outputs_match_batch(spark, scratch_dir):
     ]
     as_late_as_possible = dt.datetime(2100, 1, 1, tzinfo=UTC)
     assert_same_rows(
-        streams.stream_room_occupancy(spark, landing).collect(),
+        streams.stream_room_occupancy(spark, landing, max_files=1).collect(),
         batch.room_occupancy(spark, whole, as_of=as_late_as_possible).collect(),
     )
 
@@ -191,7 +193,7 @@ def test_live_alerts_fire_for_a_silent_person(spark, scratch_dir):
         os.path.join(landing, "visit_rules.parquet"),
     )
     got = sorted(
-        (r.part_id, r.kind, r.day, r.alert_at) for r in streams.live_alerts_stream(spark, landing).collect()
+        (r.part_id, r.kind, r.day, r.alert_at) for r in streams.live_alerts_stream(spark, landing, max_files=1).collect()
     )
 
     def naive(t):
@@ -209,3 +211,79 @@ def test_live_alerts_fire_for_a_silent_person(spark, scratch_dir):
         ("p2", "reminder", d(1), naive(at(1, 15))),
         ("p2", "warning", d(1), naive(at(1, 17))),
     ])
+
+
+def test_late_events_give_the_batch_alerts(spark, scratch_dir):
+    """Made-up events of a busy and a quiet person, out of order within the allowed lateness."""
+    rng, start = random.Random(4), dt.datetime(2023, 3, 1, tzinfo=UTC)
+    events = [("busy", 60 * i, rng.choice(["Kitchen", "Bedroom", "Hall"])) for i in range(0, 3 * 1440, 7)]
+    events += [("quiet", 3600 * h // 60 * 60, rng.choice(["Kitchen", "Bedroom"])) for h in range(0, 72, 5)]
+    events += [("clock", 60 * 24 * 60 * 4 + 3600, "Hall")]
+    arrival = sorted(events, key=lambda e: e[1] + rng.randrange(800))
+    rows = []
+    for i, (who, at, room) in enumerate(arrival):
+        t = start + dt.timedelta(seconds=at)
+        rows.append(msg(i, f"{who}\n{t:%Y%m%d}\n{t:%H:%M:%S}\n{room}", t))
+    landing = os.path.join(scratch_dir, "landing")
+    land(landing, [rows[i : i + 120] for i in range(0, len(rows), 120)])
+    whole = union_folder(os.path.join(scratch_dir, "whole"), [rows])
+    for folder in (landing, whole):
+        pq.write_table(
+            pa.table({"limit_id": [1, 2], "part_id": pa.array([None, "busy"]), "room": ["Bedroom", "Bedroom"], "max_stay_s": [5400, 600]}),
+            os.path.join(folder, "stay_limits.parquet"),
+        )
+        pq.write_table(
+            pa.table({"rule_id": ["lunch"], "part_id": pa.array([None], pa.string()), "room": ["Kitchen"],
+                      "start_s": pa.array([43200], pa.int32()), "remind_s": pa.array([43800], pa.int32()),
+                      "warn_s": pa.array([54000], pa.int32())}),
+            os.path.join(folder, "visit_rules.parquet"),
+        )
+    # the watermark ends 15 minutes before the last event
+    as_of = start + dt.timedelta(days=4, hours=1, minutes=-15)
+    live_rows = streams.live_alerts_stream(spark, landing, max_files=1).select("part_id", "kind", "room", "alert_at")
+    overstays = batch.overstay_alerts(spark, whole, as_of=as_of).select("part_id", F.lit("overstay"), "room", "alert_at")
+    missed = batch.missed_visit_alerts(spark, whole, as_of=as_of).filter("part_id <> 'clock'").select("part_id", "level", F.lit("Kitchen"), "alert_at")
+    expected = overstays.union(missed).collect()
+    assert len(expected) > 10
+    assert_same_rows(live_rows.filter("part_id <> 'clock'").collect(), expected)
+
+
+def test_side_streams_restart_where_they_stopped(spark, scratch_dir):
+    landing, whole = os.path.join(scratch_dir, "landing"), union_folder(os.path.join(scratch_dir, "whole"), FILES)
+    jobs = {
+        streams.stream_daily_counts: batch.daily_movement_counts,
+        streams.stream_redelivery_dedup: batch.drop_redeliveries,
+        streams.stream_lag_report: batch.lag_report,
+        streams.stream_room_occupancy: lambda s, d: batch.room_occupancy(s, d, as_of=dt.datetime(2100, 1, 1, tzinfo=UTC)),
+    }
+    for part in (FILES[:2], FILES[2:]):
+        land(os.path.join(landing, f"from{len(part)}"), part)
+        results = {job: job(spark, landing, out_dir=os.path.join(scratch_dir, job.__name__)) for job in jobs}
+    for job, whole_job in jobs.items():
+        assert_same_rows(results[job].collect(), whole_job(spark, whole).collect())
+
+
+def test_lag_stream_reports_events_from_long_ago(spark, scratch_dir):
+    def old(i, days_ago, arrived):
+        t = arrived - dt.timedelta(days=days_ago)
+        return msg(i, f"p\n{t:%Y%m%d}\n{t:%H:%M:%S}\nHall", arrived)
+
+    arrived = dt.datetime(2023, 3, 6, tzinfo=UTC)
+    files = [[old(1, -0.9, arrived)], [old(2, 999.9, arrived)], [old(3, 999.5, arrived)]]
+    landing = os.path.join(scratch_dir, "landing")
+    land(landing, files)
+    whole = union_folder(os.path.join(scratch_dir, "whole"), files)
+    assert_same_rows(streams.stream_lag_report(spark, landing, max_files=1).collect(), batch.lag_report(spark, whole).collect())
+
+
+def test_no_notice_is_too_late_for_the_subscriber(spark, scratch_dir):
+    names = ["notice_id", "routing_key", "body", "published_ts"]
+    late = [(2, "p", b"2023-01-30T23:59:59.999Z,4", dt.datetime(2023, 1, 30, tzinfo=UTC))]
+    out = os.path.join(scratch_dir, "out")
+    for i, rows in enumerate([[(1, "p", b"2023-03-01T23:59:59.999Z,3", dt.datetime(2023, 3, 1, tzinfo=UTC))], late, late]):
+        folder = os.path.join(scratch_dir, "landing", str(i))
+        os.makedirs(folder)
+        table = pa.table([pa.array(c) for c in zip(*rows)], names=names)
+        pq.write_table(table, os.path.join(folder, "movement_notices.parquet"))
+        got = streams.notification_client(spark, os.path.join(scratch_dir, "landing"), out_dir=out)
+    assert sorted(r["notice_id"] for r in got.collect()) == [1, 2]
