@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomflow.llm import mixing, packing, pii, quality, repeats, simhash, spotsigs, token_counts, token_files, topk
-from roomflow.llm.tokens import token_bytes, tokenizer_file
+from roomflow.llm.tokens import tokenizer_file, with_token_bytes
 from roomflow.session import run_dir
 from roomflow.sources.tables import table_path
 
@@ -20,16 +19,15 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
-def with_token_bytes(docs: DataFrame) -> DataFrame:
-    """Add ``ids``: the token bytes of each text and an end token."""
-    end = F.lit(np.array([PACKING_END_ID], "<u4").tobytes())
-    return docs.withColumn("ids", F.concat(token_bytes(F.col("text"), tokenizer_file("byte_bpe_50k.json")), end))
+def packed(docs: DataFrame) -> DataFrame:
+    """Documents (doc_id, text) packed into training sequences of 2048 tokens."""
+    ids = with_token_bytes(docs.select("doc_id", "text"), tokenizer_file("byte_bpe_50k.json"), PACKING_END_ID)
+    return packing.pack(ids, "ids", SEQUENCE_TOKENS)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into training sequences of 2048 tokens."""
-    docs = documents(spark, data_dir).select("doc_id", "text")
-    return packing.pack(with_token_bytes(docs).drop("text"), "ids", SEQUENCE_TOKENS)
+    """All documents packed into training sequences."""
+    return packed(documents(spark, data_dir))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

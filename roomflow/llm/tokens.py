@@ -8,9 +8,9 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 #: White space with the word after it.  No token of a byte-level or word-level BPE crosses from a word to the white
@@ -19,9 +19,9 @@ STRETCHES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 #: A blank behind white space; texts without one can simply be split at their blanks.
 RUN_OF_BLANKS = re.compile(r"\s ")
 #: Words remembered by each Python worker; the older half is forgotten when they are reached.
-REMEMBERED = 1_000_000
-#: Characters encoded at once.
-SLICE_CHARS = 2_000_000
+REMEMBERED = 800_000
+#: Rows handed back at once, and characters encoded at once.
+BATCH_ROWS, SLICE_CHARS = 500, 2_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -107,12 +107,21 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def token_bytes(text: Column, path: str) -> Column:
-    """Token ids of ``text`` (null counts as empty) as little-endian unsigned 32-bit integers, without special tokens."""
+def with_token_bytes(docs: DataFrame, path: str, end_id: int) -> DataFrame:
+    """Replace ``text`` by ``ids``: its token ids and ``end_id`` as little-endian unsigned 32-bit integers.
 
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    Null texts count as empty; no special tokens are added.  Rows go back in
+    small batches, as ids take more room than their text.
+    """
+    keep = [f for f in docs.schema.fields if f.name not in ("text", "ids")]
+    end = np.array([end_id], "<u4").tobytes()
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.Series(list(encoder(path).encode(batch.tolist())), dtype=object)
+            for i in range(0, batch.num_rows, BATCH_ROWS):
+                rows = batch.slice(i, BATCH_ROWS)
+                ids = [b + end for b in encoder(path).encode(rows.column("text").to_pylist())]
+                columns = [rows.column(f.name) for f in keep]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(ids, pa.binary())], [*(f.name for f in keep), "ids"])
 
-    # Marked as not deterministic only so that the optimizer evaluates it once, however often the ids are used.
-    return F.pandas_udf(encode, "binary").asNondeterministic()(text)
+    return docs.select("text", *(f.name for f in keep)).mapInArrow(encode, StructType(keep).add("ids", "binary"))
