@@ -10,7 +10,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Tokenizer
 
 #: White space with the word after it.  No token of a byte-level or word-level BPE crosses from a word to the white
@@ -124,4 +124,4 @@ def with_token_bytes(docs: DataFrame, path: str, end_id: int) -> DataFrame:
                 columns = [rows.column(f.name) for f in keep]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(ids, pa.binary())], [*(f.name for f in keep), "ids"])
 
-    return docs.select("text", *(f.name for f in keep)).mapInArrow(encode, StructType(keep).add("ids", "binary"))
+    return docs.select("text", *(f.name for f in keep)).mapInArrow(encode, StructType([*keep, StructField("ids", BinaryType())]))
