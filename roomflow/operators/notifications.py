@@ -148,41 +148,76 @@ def _anchored_bindings(bindings: DataFrame) -> DataFrame:
     )
 
 
-def subscriber_deliveries(notices: DataFrame, bindings: DataFrame) -> DataFrame:
-    """One row per binding and notice it receives (bound at or before publishing)."""
-    notices = notices.select("notice_id", "routing_key", "published_ts")
-    anchored = _anchored_bindings(bindings)
+def deliver(rows: DataFrame, bindings: DataFrame, condition=None) -> DataFrame:
+    """Every pair of a row and a binding whose pattern matches the row's ``routing_key``.
 
+    ``condition`` narrows the pairs further.  All columns of the rows are
+    kept, followed by ``binding_id``, ``subscriber`` and ``bound_ts``.
+    """
+    anchored = _anchored_bindings(bindings)
     key_words = F.split(F.col("routing_key"), r"\.", -1)
-    offers = notices.select(
+    offers = rows.select(
         "*",
-        F.explode(
+        F.inline(
             F.array(
                 F.struct(F.lit("last").alias("anchor_side"), F.element_at(key_words, -1).alias("anchor_word")),
                 F.struct(F.lit("first").alias("anchor_side"), F.element_at(key_words, 1).alias("anchor_word")),
             )
-        ).alias("anchor"),
-    ).select("notice_id", "routing_key", "published_ts", "anchor.anchor_side", "anchor.anchor_word")
-
-    received = (F.col("bound_ts") <= F.col("published_ts")) & F.regexp(
-        dotted(F.col("routing_key")), F.col("pattern_regex")
+        ),
     )
-    cols = ["binding_id", "subscriber", "notice_id", "routing_key", "published_ts"]
+
+    received = F.regexp(dotted(F.col("routing_key")), F.col("pattern_regex"))
+    if condition is not None:
+        received = condition & received
+    cols = [*rows.columns, "binding_id", "subscriber", "bound_ts"]
 
     keyed = anchored.filter(F.col("anchor_side") != "wild")
     by_anchor = offers.join(keyed, ["anchor_side", "anchor_word"]).filter(received).select(*cols)
 
     wild = anchored.filter(F.col("anchor_side") == "wild").drop("anchor_side", "anchor_word")
     if wild.count() <= WILD_BROADCAST_LIMIT:
-        by_wild = notices.join(F.broadcast(wild), on=received, how="inner")
+        by_wild = rows.join(F.broadcast(wild), on=received, how="inner")
     else:
         salts = F.explode(F.sequence(F.lit(0), F.lit(WILD_SALT - 1))).alias("_salt")
         salted_wild = wild.select("*", salts)
-        salted_notices = notices.withColumn("_salt", F.pmod(F.xxhash64("notice_id"), F.lit(WILD_SALT)).cast("int"))
-        by_wild = salted_notices.join(salted_wild, "_salt").filter(received)
+        salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(WILD_SALT)).cast("int"))
+        by_wild = salted_rows.join(salted_wild, "_salt").filter(received)
     return by_anchor.unionByName(by_wild.select(*cols))
 
 
+def subscriber_deliveries(notices: DataFrame, bindings: DataFrame) -> DataFrame:
+    """One row per binding and notice it receives (bound at or before publishing)."""
+    notices = notices.select("notice_id", "routing_key", "published_ts")
+    return deliver(notices, bindings, F.col("bound_ts") <= F.col("published_ts"))
+
+
+def subscribers_of(keys: DataFrame, bindings: DataFrame) -> DataFrame:
+    """Per distinct ``routing_key`` its subscribers, each with the time of the first matching binding.
+
+    Several matching bindings of one subscriber give one row, so a join of
+    events or alerts with this table tells each subscriber once.
+    """
+    pairs = deliver(keys.select("routing_key").distinct(), bindings)
+    return pairs.groupBy("routing_key", "subscriber").agg(F.min("bound_ts").alias("bound_ts"))
+
+
+def latest_sentences(notices: DataFrame, bindings: DataFrame) -> DataFrame:
+    """Per subscriber, person and day the sentence for the largest count that reached them.
+
+    ``notices`` holds topic messages (``routing_key`` and ``body``); when a
+    subscription was bound doesn't matter.
+    """
+    day, move_count = decode_body(F.col("body"))
+    decoded = notices.select("routing_key", day.alias("day"), move_count.alias("move_count")).dropna()
+    latest = decoded.groupBy("routing_key", "day").agg(F.max("move_count").alias("move_count"))
+    return latest.join(subscribers_of(latest, bindings), ["routing_key"]).select(
+        "subscriber",
+        F.col("routing_key").alias("part_id"),
+        "day",
+        render_text(F.col("routing_key"), F.col("move_count"), F.col("day")).alias("message_text"),
+    )
+
+
 def subscriber_daily_digest(deliveries: DataFrame) -> DataFrame:
     """Per subscriber and UTC publishing day: distinct notices and routing keys.
 

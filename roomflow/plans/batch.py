@@ -30,6 +30,7 @@ ALERTS_AS_OF = _utc(2023, 9, 1)
 TIMELINE_FIRST_HOUR = _utc(2023, 3, 1)
 TIMELINE_LAST_HOUR = _utc(2023, 8, 31, 23)
 MERGE_CUTOFF = _utc(2023, 6, 1)
+SURGE_ALERTS = 15
 SUBSCRIPTION_KEY = "#.7700"
 
 
@@ -263,13 +264,40 @@ def visits_in_window(spark: SparkSession, data_dir: str, as_of: datetime = ALERT
 
 
 def missed_visit_alerts(spark: SparkSession, data_dir: str, as_of: datetime = ALERTS_AS_OF) -> DataFrame:
-    return alerts.missed_visit_alerts(_event_rows(spark, data_dir), _rules(spark, data_dir), as_of)
+    return alerts.missed_visit_alerts(_event_rows(spark, data_dir), _rules(spark, data_dir), as_of).drop("room")
+
+
+def _stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted events, one per delivery, stored once for jobs that read them several times."""
+    return cut_lineage(_events(spark, data_dir).select("part_id", "event_ts", "room"), "events")
+
+
+def _alert_kinds(spark: SparkSession, data_dir: str, as_of: datetime, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    missed = alerts.missed_visit_alerts(rows, _rules(spark, data_dir), as_of)
+    return _overstays(spark, data_dir, as_of, rows), missed
 
 
 def daily_alert_digest(spark: SparkSession, data_dir: str, as_of: datetime = ALERTS_AS_OF) -> DataFrame:
     rows = cut_lineage(_event_rows(spark, data_dir).select("part_id", "event_ts", "room"), "events")
-    missed = alerts.missed_visit_alerts(rows, _rules(spark, data_dir), as_of)
-    return alerts.daily_alert_digest(_overstays(spark, data_dir, as_of, rows), missed)
+    return alerts.daily_alert_digest(*_alert_kinds(spark, data_dir, as_of, rows))
+
+
+def alert_delivery(spark: SparkSession, data_dir: str, as_of: datetime = ALERTS_AS_OF) -> DataFrame:
+    """Every alert with the person or caregiver it goes to."""
+    overstays, missed = _alert_kinds(spark, data_dir, as_of, _stored_events(spark, data_dir))
+    # both kinds are read twice: to find who is concerned, and to send
+    overstays, missed = cut_lineage(overstays, "overstays"), cut_lineage(missed, "missed-visits")
+    return alerts.alert_delivery(overstays, missed, read_table(spark, data_dir, "topic_bindings"))
+
+
+def alert_surge_review(
+    spark: SparkSession, data_dir: str, least: int = SURGE_ALERTS, as_of: datetime = ALERTS_AS_OF
+) -> DataFrame:
+    """Days on which a person's alerts surge, beside what is usual for that person."""
+    rows = _stored_events(spark, data_dir)
+    digest = alerts.daily_alert_digest(*_alert_kinds(spark, data_dir, as_of, rows))
+    room_times = stays.room_time_per_day(stays.stays(rows))
+    return alerts.alert_surges(digest, movement.daily_movement_counts(rows), room_times, least)
 
 
 # --- gateway CSV exports ----------------------------------------------------

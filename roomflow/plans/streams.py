@@ -21,8 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roomflow.operators import notifications
 from roomflow.operators.messages import accepted_rows
+from roomflow.schemas import ROOM_MESSAGES
 from roomflow.session import run_dir, use_utc
-from roomflow.sources import store
+from roomflow.sources import csv_lines, store
 from roomflow.sources.tables import read_table, stream_table
 from roomflow.streaming import alerts, live
 
@@ -213,6 +214,32 @@ def notification_client(spark: SparkSession, data_dir: str, out_dir: str | None
     return text.dropDuplicates(["notice_id"])
 
 
+def sensor_to_subscriber(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """The whole system on landed gateway exports: per subscriber, person and day the latest sentence.
+
+    Good export lines are published to a message ``queue``, which the count
+    stream reads and turns into notifications; each subscriber gets the
+    sentences that their bindings match.  Both streams continue from
+    ``out_dir`` after a stop, and the queue's commit log publishes every line
+    exactly once.  Bad lines and malformed messages are set aside.
+    """
+    out = _out(spark, "sensor_to_subscriber", out_dir)
+    lines = stream_table(use_utc(spark), data_dir, "reading_lines", max_files)
+    published = csv_lines.readings_as_messages(csv_lines.encode_readings(csv_lines.read_readings(lines)))
+    _run(live.start_files(published, f"{out}/queue", f"{out}/checkpoints/publish", trigger=None))
+    _run(live.start_files(csv_lines.line_issues(lines), f"{out}/bad_lines", f"{out}/checkpoints/bad_lines", trigger=None))
+
+    queue = spark.readStream.schema(ROOM_MESSAGES).parquet(f"{out}/queue")
+    for query in count_movements(queue, out, trigger=None):
+        _run(query)
+    topic = store.read_batches(spark, f"{out}/topic")
+    sentences = notifications.latest_sentences(topic, read_table(spark, data_dir, "topic_bindings"))
+    sentences.write.mode("overwrite").parquet(f"{out}/sentences")
+    return spark.read.parquet(f"{out}/sentences")
+
+
 def live_alerts_stream(
     spark: SparkSession,
     data_dir: str,

@@ -47,7 +47,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     four-field pattern, whose groups are the fields, so the good-line test
     and each field read the line once.
     """
-    data = lines.filter((F.col("line_no") != 1) & (F.col("line") != ""))
+    return parse_data_lines(lines.filter((F.col("line_no") != 1) & (F.col("line") != "")))
+
+
+def parse_data_lines(data: DataFrame) -> DataFrame:
+    """``parse_lines`` for lines already known to be neither headers nor empty."""
     line = F.col("line")
     well_quoted = line.rlike(WELL_QUOTED_LINE)
     good = line.rlike(GOOD_LINE)
