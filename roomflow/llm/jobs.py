@@ -21,7 +21,7 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed(docs: DataFrame) -> DataFrame:
     """Documents (doc_id, text) packed into training sequences of 2048 tokens."""
-    ids = with_token_bytes(docs.select("doc_id", "text"), tokenizer_file("byte_bpe_50k.json"), PACKING_END_ID)
+    ids = with_token_bytes(docs.select("doc_id", "text"), tokenizer_file("byte_bpe_50k.tiktoken"), PACKING_END_ID)
     return packing.pack(ids, "ids", SEQUENCE_TOKENS)
 
 

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import os
 import re
+from base64 import b64decode
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Tokenizer
 
+#: How byte-level BPE splits a text before it merges bytes, and the one mark in a text that is a token of its own.
+BYTE_BPE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 #: White space with the word after it.  No token of a byte-level or word-level BPE crosses from a word to the white
 #: space behind it, so these stretches can be encoded one by one.  Python alone counts U+001C to U+001F as white space.
 STRETCHES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
@@ -100,9 +105,25 @@ class WordEncoder:
                 start = end
 
 
+class RankEncoder:
+    """Encodes texts by a file of byte-pair ranks, with the ids that the same vocabulary gives in the tokenizers library."""
+
+    def __init__(self, path: str):
+        with open(path, "rb") as lines:
+            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        name = os.path.basename(path)
+        self.encoding = tiktoken.Encoding(name, pat_str=BYTE_BPE_SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        for text in texts:
+            yield self.encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes()
+
+
 @lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
-    """The worker's encoder for one tokenizer file, kept from task to task."""
+def encoder(path: str) -> WordEncoder | RankEncoder:
+    """The worker's encoder for one tokenizer file (ranks, if it ends in .tiktoken), kept from task to task."""
+    if path.endswith(".tiktoken"):
+        return RankEncoder(path)
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task owns one core
     return WordEncoder(path)
 
