@@ -14,6 +14,13 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let streams hold their state in RocksDB, beyond the executors' memory, unless the session names another store."""
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    if not spark.conf.get(provider, None):
+        spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
@@ -38,7 +45,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/roomflow/{job}/{uuid.uuid4().hex}"
 
 
-
 def cut_lineage(df, job: str = "intermediate"):
     """Write ``df`` once as Parquet below the shared folder and read it back.
 

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roomflow.functions.times import utc_day
 from roomflow.operators import notifications, quality
 from roomflow.operators.messages import accepted_rows
+from roomflow.session import keep_state_on_disk
 from roomflow.sources import store
 
 # Allowed lateness behind the largest event time seen (and the skew bound).
@@ -148,6 +149,7 @@ def start(
     ``trigger`` is a processing-time interval; ``None`` processes what is
     available now and stops, the way a backfill or a test runs.
     """
+    keep_state_on_disk(stream.sparkSession)
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)
     if name:
@@ -159,6 +161,7 @@ def start_files(
     stream: DataFrame, path: str, checkpoint: str, trigger: str | None = "20 seconds"
 ) -> StreamingQuery:
     """Start an append-only stream into a Parquet file sink (exactly-once)."""
+    keep_state_on_disk(stream.sparkSession)
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)
     return writer.start(path)
