@@ -7,12 +7,14 @@ The profiled table is the readings view: the good CSV readings, with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
 from roomflow.functions.sketches import approximate_distinct
-
+from roomflow.session import cut_lineage
 
 INTEGER_TEXT = r"^-?[0-9]{1,18}\z"
 NUMERIC_COLUMNS = ("part_id", "ts_date")
@@ -47,11 +49,11 @@ def profile_overview(view: DataFrame) -> DataFrame:
 
 
 def profile_columns(view: DataFrame, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
-    """One row of statistics per column, from a single aggregate over the view.
+    """One row of statistics per column, from an aggregate over the view.
 
-    Exact quartiles use ``percentile`` (linear interpolation), whose state is
-    one count per distinct value; the approximate variant uses
-    a distinct-count sketch and ``percentile_approx`` with bounded state.
+    Exact quartiles come from running counts of each numeric column's values
+    (see exact_quantiles); the approximate variant uses a distinct-count
+    sketch and ``percentile_approx`` with bounded state.
     """
     aggs = []
     for c in view.columns:
@@ -59,14 +61,10 @@ def profile_columns(view: DataFrame, exact: bool = True, accuracy: int = 10_000)
         col = F.col(c)
         distinct = F.count_distinct(col) if exact else approximate_distinct(col)
         if numeric:
-            quart = (
-                F.percentile(col, list(QUARTILES))
-                if exact
-                else F.percentile_approx(col, list(QUARTILES), accuracy).cast("array<double>")
-            )
-            num = [F.avg(col), F.stddev_samp(col), quart]
+            num = [F.avg(col), F.stddev_samp(col)]
         else:
-            num = [F.lit(None).cast("double"), F.lit(None).cast("double"), F.lit(None).cast("array<double>")]
+            num = [F.lit(None), F.lit(None)]
+        quartiles = F.percentile_approx(col, list(QUARTILES), accuracy) if numeric and not exact else F.lit(None)
         aggs.append(
             F.struct(
                 F.lit(c).alias("column_name"),
@@ -77,11 +75,14 @@ def profile_columns(view: DataFrame, exact: bool = True, accuracy: int = 10_000)
                 F.max(col).cast("string").alias("max_value"),
                 num[0].cast("double").alias("mean"),
                 num[1].cast("double").alias("stddev"),
-                num[2].alias("_q"),
+                quartiles.cast("array<double>").alias("_q"),
             ).alias(c)
         )
-    row = view.agg(F.array(*aggs).alias("cols"))
-    return row.select(F.inline("cols")).select(
+    rows = view.agg(F.array(*aggs).alias("cols")).select(F.inline("cols"))
+    if exact and numeric_columns(view):
+        quartiles = [exact_quantiles(view, c).select(F.lit(c).alias("column_name"), F.col("quantiles").alias("_q")) for c in numeric_columns(view)]
+        rows = rows.drop("_q").join(reduce(DataFrame.union, quartiles), ["column_name"], "left")
+    return rows.select(
         "column_name",
         "data_type",
         "n_null",
@@ -157,43 +158,55 @@ def profile_correlations(view: DataFrame, a: str = "part_id", b: str = "ts_date"
     return _pearson(pairs, a, b).select(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), "r")
 
 
-def average_ranks(values: DataFrame, column: str, ranges: int | None = None) -> DataFrame:
-    """(value, rank) of a numeric column, ranks counted from 1 and ties given
-    their mean rank.
-
-    Works on the distinct values with their counts (a partial aggregate).
-    The running count is distributed: the value span is cut into ``ranges``
-    equal-width ranges (the shuffle partition count by default) from its
-    minimum and maximum, a table of range totals (one row per range) gives
-    each range its offset, and the ordered running count runs per range.
-    No task ever holds more than one range of distinct values.
+def running_counts(values: DataFrame, column: str, ranges: int | None = None) -> DataFrame:
+    """Distinct values of a numeric column with ``_n``, their rows, ``_before``,
+    the rows with smaller values, and ``_rows``, all rows.
+
+    The distinct values are dealt into ``ranges`` ranges that hold about
+    equally many of them (as many as shuffle partitions by default), whatever
+    the values are.  Each range counts on its own from the rows of the ranges
+    before it.  The dealt values are stored, as a second dealing could differ.
     """
-    spark = values.sparkSession
-    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = ranges or int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = values.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    span = counts.agg(F.min(column).cast("double").alias("lo"), F.max(column).cast("double").alias("hi")).first()
-    lo, hi = span.lo, span.hi
-    if lo is None or hi <= lo:
-        part = F.lit(0)
-    else:
-        scaled = F.floor((F.col(column).cast("double") - F.lit(lo)) / F.lit(hi - lo) * ranges)
-        part = F.least(scaled, F.lit(ranges - 1)).cast("int")
-    ranged = counts.withColumn("_part", part)
-    totals = ranged.groupBy("_part").agg(F.sum("_n").alias("_total"))
-    offsets = totals.select(
+    dealt = cut_lineage(counts.repartitionByRange(ranges, column).withColumn("_part", F.spark_partition_id()), "value-ranges")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per range, so it is broadcast by construction
+    offsets = dealt.groupBy("_part").agg(F.sum("_n").alias("_total")).select(
         "_part",
-        F.coalesce(
-            F.sum("_total").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
+        F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_total").over(Window.partitionBy()).alias("_rows"),
     )
-    ordered = Window.partitionBy("_part").orderBy(column).rowsBetween(Window.unboundedPreceding, -1)
-    before = F.col("_offset") + F.coalesce(F.sum("_n").over(ordered), F.lit(0))
-    # offsets has at most ``ranges`` rows, so it is broadcast by construction
-    return ranged.join(F.broadcast(offsets), ["_part"]).select(
-        column, (before + (F.col("_n") + 1) / 2.0).alias(f"{column}_rank")
+    smaller = Window.partitionBy("_part").orderBy(column).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        dealt.withColumn("_within", F.coalesce(F.sum("_n").over(smaller), F.lit(0)))
+        .join(F.broadcast(offsets), ["_part"])
+        .select(column, "_n", (F.col("_offset") + F.col("_within")).alias("_before"), "_rows")
     )
 
 
+def average_ranks(values: DataFrame, column: str, ranges: int | None = None) -> DataFrame:
+    """(value, rank) of a numeric column, ranks counted from 1 and ties given their mean rank."""
+    rank = F.col("_before") + (F.col("_n") + 1) / 2.0
+    return running_counts(values, column, ranges).select(column, rank.alias(f"{column}_rank"))
+
+
+def exact_quantiles(values: DataFrame, column: str, probabilities=QUARTILES) -> DataFrame:
+    """One row with the array ``quantiles``: exact, with linear interpolation, NULL items without values."""
+    counted = running_counts(values.select(column).where(F.col(column).isNotNull()), column)
+
+    def quantile(p: float) -> Column:
+        place = F.lit(p) * (F.col("_rows") - 1)
+
+        def value_at(row: Column) -> Column:
+            return F.max(F.when((F.col("_before") <= row) & (row < F.col("_before") + F.col("_n")), F.col(column).cast("double")))
+
+        lower, upper, above = value_at(F.floor(place)), value_at(F.ceil(place)), F.max(place - F.floor(place))
+        return F.when(lower == upper, lower).otherwise((1 - above) * lower + above * upper)
+
+    return counted.agg(F.array(*map(quantile, probabilities)).alias("quantiles"))
+
+
 def profile_rank_correlations(view: DataFrame, a: str = "part_id", b: str = "ts_date") -> DataFrame:
     """Spearman r: Pearson r of the average ranks of both columns."""
     pairs = view.select(a, b).filter(F.col(a).isNotNull() & F.col(b).isNotNull())

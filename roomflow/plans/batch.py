@@ -357,7 +357,7 @@ def profile_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.profile_columns(_view(spark, data_dir))
+    return profile.profile_columns(cut_lineage(_view(spark, data_dir), "typed-readings"))
 
 
 def profile_columns_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,7 +373,7 @@ def profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.profile_rank_correlations(_view(spark, data_dir))
+    return profile.profile_rank_correlations(cut_lineage(_view(spark, data_dir), "typed-readings"))
 
 
 def profile_top_values(spark: SparkSession, data_dir: str) -> DataFrame:

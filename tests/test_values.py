@@ -106,6 +106,19 @@ def test_profile_statistics(spark):
     assert_same_rows(bins, [(1, 3), (2, 2), (3, 2), (4, 2), (5, 3)])
 
 
+def test_value_ranges_stay_balanced_beside_a_huge_id(spark):
+    ids = [n for n in range(4000) for _ in range(1 + n % 3)] + [10**17]
+    values = spark.createDataFrame([(n,) for n in ids], "id long")
+    counted = profile.running_counts(values, "id", ranges=8)
+    before = {r["id"]: r["_before"] for r in counted.collect()}
+    assert before == {n: i for i, n in reversed(list(enumerate(ids)))}
+    stored = counted.inputFiles()[0]
+    sizes = [r["count"] for r in spark.read.parquet(stored.rsplit("/", 1)[0]).groupBy("_part").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * 4001 / 8
+    assert profile.exact_quantiles(values, "id").first()["quantiles"] == statistics.quantiles(ids, n=4, method="inclusive")
+    assert profile.exact_quantiles(values.limit(0), "id").first()["quantiles"] == [None] * 3
+
+
 def test_profile_of_empty_and_constant_columns(spark):
     assert tuple(profile.profile_overview(spark.createDataFrame([], VIEW)).first()) == (0, 4, 0, 0)
     constant = spark.range(1000).select(F.lit(123456789).alias("part_id"), F.col("id").alias("ts_date")).repartition(13)
