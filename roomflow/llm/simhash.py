@@ -165,6 +165,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     Returns (doc_id, print, component_id) for every row; component_id is the
     smallest doc_id of the group.  Texts without words have fingerprint 0.
     Repeated rows are grouped like any copies; null ids name no group.
+    doc_id may be of any type that has an order.
     """
     prints = cut_lineage(docs.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("print")), "fingerprints")
     groups = prints.groupBy("print").agg(F.min("doc_id").alias("least"))

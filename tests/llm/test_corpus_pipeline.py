@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+import random
 
 
 def test_stages_keep_their_promises(spark, data_root):
@@ -17,3 +18,14 @@ def test_stages_keep_their_promises(spark, data_root):
     assert docs.where("text like '%@%.com%' or n_chars <> length(text)").count() == 0
     packed = pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    pipeline = importlib.import_module("corpus_pipeline")
+    pick = random.Random(4)
+    a, b, c, d = (" ".join(str(pick.randrange(10**6)) for _ in range(60)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (2, b), (2, b), (3, c), (1, c), (None, d), (None, d), (None, a), (None, b), (9, b)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (2, b), (1, c), (None, d)], key=str)
