@@ -46,7 +46,7 @@ def part_scores(queries: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
 
 def best(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The k highest scores of each query, ties to the smaller id; entries met twice count once."""
-    order = np.lexsort((ids, -scores, query))
+    order = np.lexsort((ids, ~scores, query))  # ~ turns the order round like -, and has no overflow
     query, ids, scores = query[order], ids[order], scores[order]
     new = np.ones(len(query), bool)
     new[1:] = (query[1:] != query[:-1]) | (ids[1:] != ids[:-1]) | (scores[1:] != scores[:-1])
@@ -113,13 +113,13 @@ def search_block(rows: DataFrame, block: DataFrame, k: int) -> DataFrame:
             total = sum(scores)
             for p, own in enumerate(scores):
                 own = np.where(other, own, NONE)
-                top = np.argpartition(-own, min(k, own.shape[1]) - 1, axis=1)[:, :k] if own.shape[1] > k else np.tile(np.arange(own.shape[1]), (len(own), 1))
+                top = np.argpartition(~own, min(k, own.shape[1]) - 1, axis=1)[:, :k] if own.shape[1] > k else np.tile(np.arange(own.shape[1]), (len(own), 1))
                 q = np.repeat(np.arange(len(own)), top.shape[1])
                 at = top.ravel()
                 ok = other[q, at]
                 new = (q[ok], ids[at[ok]], own[q[ok], at[ok]], total[q[ok], at[ok]])
                 q, i, s, t = (np.concatenate(x) for x in zip(kept[p], new))
-                order = np.lexsort((i, -s, q))
+                order = np.lexsort((i, ~s, q))
                 order = order[np.arange(len(q)) - np.searchsorted(q[order], q[order]) < k]
                 kept[p] = (q[order], i[order], s[order], t[order])
         q, i, _, t = (np.concatenate(x) for x in zip(*kept))
@@ -132,7 +132,7 @@ def search_block(rows: DataFrame, block: DataFrame, k: int) -> DataFrame:
 
     def sufficient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cutoff = cutoffs.value[:, None]
-        least = -(-cutoff // PARTS)
+        least = cutoff // PARTS + (cutoff % PARTS > 0)  # rounded up; without a cutoff every entry reaches it
         kept = [np.zeros(0, np.int64)] * 3
         for ids, scores, other in scored(batches):
             enough = other & (np.maximum.reduce(scores) >= least)
