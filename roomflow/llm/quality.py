@@ -87,7 +87,10 @@ def train(labelled: DataFrame, docs: DataFrame) -> CompressionClassifier:
     picked = [known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED) for k in (0, 1)]
     few = F.broadcast(picked[0].union(picked[1]))  # bounded by MOST_LABELLED
     texts = cut_lineage(docs.select("doc_id", "text").join(few, "doc_id").withColumn("fit", F.xxhash64(F.col("doc_id"), F.lit(1)) % 2 == 0), "labelled")
-    excerpts = texts.where("not fit").select("label", F.substring("text", 1, EXCERPT_CHARS).alias("text")).orderBy(F.xxhash64("doc_id")).toPandas()
+    # Any part of a text may tell its kind, so excerpts begin at a place picked by hash.
+    places = F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0)) + 1
+    begin = F.pmod(F.xxhash64("doc_id", F.lit(2)), places).cast("int") + 1
+    excerpts = texts.where("not fit").select("doc_id", "label", F.substring("text", begin, F.lit(EXCERPT_CHARS)).alias("text")).orderBy(F.xxhash64("doc_id")).toPandas()
     content = ["\n".join(excerpts.text[excerpts.label == k].dropna()).encode()[:DICTIONARY_BYTES] for k in (1, 0)]
     counts = {r["label"]: r["count"] for r in texts.groupBy("label", "fit").count().where("fit").collect()}
     model = CompressionClassifier(*content, prior=counts.get(1, 0) / sum(counts.values()) if counts else 0.5)
