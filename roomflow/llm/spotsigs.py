@@ -2,7 +2,9 @@
 
 Words that are common in every text (articles, prepositions) anchor short
 chains of the content words behind them.  Such chains survive changes
-elsewhere in a text.  A fingerprint is the set of a text's chains, each as a
+elsewhere in a text.  Far behind the last such word, words picked by their
+hash are anchors too, so that texts of any language have chains throughout.
+A fingerprint is the set of a text's chains, each as a
 32-bit hash, written in ascending order as hex digits.
 """
 
@@ -29,19 +31,28 @@ ANCHORS = frozenset(
     """.split()
 ) | {"\n"}
 CHAIN_WORDS = 2
+#: Content words behind a common word after which hashed anchors begin, and the share of words (one in so many) that are.
+ANCHOR_GAP, HASHED_ANCHORS = 12, 4
 TOKEN = re.compile(r"\n|\w+")
 
 
+def word_hash(word: str) -> int:
+    return zlib.crc32(word.encode("utf-8", "surrogatepass"))
+
+
 def signatures(text: str) -> np.ndarray:
     """Ascending distinct hashes of the chains of ``text``: an anchor and the next CHAIN_WORDS content words."""
-    content, anchors = [], []
+    content, anchors, last = [], [], 0
     for word in TOKEN.findall("\n" + text.lower()):
         if word in ANCHORS:
-            anchors.append((word, len(content)))
+            last = len(content)
+            anchors.append((word, last))
         else:
             content.append(word)
+            if len(content) - last > ANCHOR_GAP and word_hash(word) % HASHED_ANCHORS == 0:
+                anchors.append((word, len(content)))
     chains = {" ".join((word, *content[at : at + CHAIN_WORDS])) for word, at in anchors if at < len(content)}
-    return np.unique(np.array([zlib.crc32(c.encode("utf-8", "surrogatepass")) for c in chains], np.uint32))
+    return np.unique(np.array([word_hash(c) for c in chains], np.uint32))
 
 
 def written(hashes: np.ndarray) -> str:
