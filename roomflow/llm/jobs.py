@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomflow.llm import mixing, packing, pii, quality, repeats, simhash, spotsigs, token_counts, token_files, topk
+from roomflow.llm import mixing, packing, pii, quality, repeats, simhash, spotsigs, suffixes, token_counts, token_files, topk
 from roomflow.llm.tokens import tokenizer_file, with_token_bytes
 from roomflow.session import run_dir
 from roomflow.sources.tables import table_path
@@ -77,6 +77,12 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
 
 
+def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 400-byte strings that occur anywhere else."""
+    kept = suffixes.remove_repeated_strings(documents(spark, data_dir))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data found in every document: counts of the fixed kinds, a digest of their places, and all places."""
     found = pii.find_personal_data(documents(spark, data_dir).select("doc_id", "text"))
