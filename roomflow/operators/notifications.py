@@ -112,6 +112,26 @@ def latest_notified_counts(decoded: DataFrame) -> DataFrame:
     )
 
 
+def notification_audit(counts: DataFrame, told: DataFrame) -> DataFrame:
+    """Where the counts that subscribers were told differ from the true ones, per person and day.
+
+    ``counts`` and ``told`` have part_id, day and move_count.  Nothing told is
+    ``missing``, too little ``behind``, too much ``ahead``, and a count for a
+    day without movements ``unfounded``.
+    """
+    true, said = F.col("move_count"), F.col("notified_count")
+    status = (
+        F.when(said.isNull(), "missing").when(true.isNull(), "unfounded").when(said < true, "behind").when(said > true, "ahead")
+    )
+    both = counts.join(told.select("part_id", "day", F.col("move_count").alias("notified_count")), ["part_id", "day"], "full")
+    return both.select("part_id", "day", "move_count", "notified_count", status.alias("status")).filter(F.col("status").isNotNull())
+
+
+def corrections(audit: DataFrame) -> DataFrame:
+    """Topic messages with the true count wherever too little was told."""
+    return encode_notifications(audit.filter(F.col("status").isin("missing", "behind")))
+
+
 # --- fan-out of notices to many bindings -----------------------------------
 #
 # Every binding is given one equality anchor: its last word when that is

@@ -148,3 +148,28 @@ def room_time_per_day(stay_rows: DataFrame) -> DataFrame:
         .groupBy("part_id", "room", "day")
         .agg(F.sum("seconds").cast("long").alias("seconds"))
     )
+
+
+def activity_bouts(events: DataFrame, pause_s: int = 1800, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Bouts of activity: a person's events, each less than ``pause_s`` seconds after the one before.
+
+    ``events`` has one row per delivery.  Bouts may span any number of days;
+    a bucket learns from the ones before it when the last event was and when
+    its bout began, so a busy person's events never meet in one task.
+    """
+    ev = bucketed(events.select("part_id", "event_ts", "room"), bucket_rows)
+    by_person = Window.partitionBy("part_id").orderBy("bucket")
+    in_bucket = Window.partitionBy("part_id", "bucket").orderBy("event_ts")
+    last = ev.groupBy("part_id", "bucket").agg(F.max("event_ts").alias("_last"))
+    ev = ev.join(last.select("part_id", "bucket", F.lag("_last").over(by_person).alias("_before")), ["part_id", "bucket"])
+    before = F.coalesce(F.lag("event_ts").over(in_bucket), F.col("_before"))
+    pause = F.unix_micros("event_ts") - F.unix_micros(before)
+    ev = ev.withColumn("_start", F.when(before.isNull() | (pause >= pause_s * 1_000_000), F.col("event_ts")))
+    begun = ev.groupBy("part_id", "bucket").agg(F.max("_start").alias("_start"))
+    earlier = by_person.rowsBetween(Window.unboundedPreceding, -1)
+    ev = ev.join(begun.select("part_id", "bucket", F.max("_start").over(earlier).alias("_begun")), ["part_id", "bucket"])
+    # Starts rise with time, so the largest so far is the bout's own; events at one time see the same.
+    started_at = F.coalesce(F.max("_start").over(in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)), F.col("_begun"))
+    return ev.withColumn("started_at", started_at).groupBy("part_id", "started_at").agg(
+        F.max("event_ts").alias("ended_at"), F.count(F.lit(1)).alias("entries"), F.count_distinct("room").alias("rooms")
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomflow.operators import alerts, messages, movement, notifications, profile, quality, rooms, stays
+from roomflow.plans import history
 from roomflow.session import cut_lineage, run_dir, use_utc
 from roomflow.sources import csv_lines, store
 from roomflow.sources.tables import read_table
@@ -31,6 +32,7 @@ TIMELINE_FIRST_HOUR = _utc(2023, 3, 1)
 TIMELINE_LAST_HOUR = _utc(2023, 8, 31, 23)
 MERGE_CUTOFF = _utc(2023, 6, 1)
 SURGE_ALERTS = 15
+BOUT_PAUSE_S = 1800
 SUBSCRIPTION_KEY = "#.7700"
 
 
@@ -176,6 +178,15 @@ def latest_notified_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return notifications.latest_notified_counts(notifications.decode_notifications(_notices(spark, data_dir)))
 
 
+def notification_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Differences between told and true counts; corrected notifications go to the ``topic`` folder in ``out_dir``."""
+    out = out_dir or run_dir(spark, "notification_audit")
+    notifications.notification_audit(_counts(spark, data_dir), latest_notified_counts(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/audit")
+    audit = spark.read.parquet(f"{out}/audit")
+    notifications.corrections(audit).write.mode("overwrite").parquet(f"{out}/topic")
+    return audit
+
+
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     bindings = read_table(use_utc(spark), data_dir, "topic_bindings")
     return notifications.subscriber_deliveries(_notices(spark, data_dir), bindings)
@@ -216,6 +227,20 @@ def room_time_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.room_time_per_day(_stays(spark, data_dir))
 
 
+def activity_bouts(spark: SparkSession, data_dir: str, pause_s: int = BOUT_PAUSE_S) -> DataFrame:
+    """From when until when each person moved about without a long pause."""
+    return stays.activity_bouts(_events(spark, data_dir), pause_s)
+
+
+def history_update(spark: SparkSession, data_dir: str, cutoff: datetime = MERGE_CUTOFF) -> DataFrame:
+    """Two regular runs, each over its own newly arrived messages; returns the stored stays."""
+    msgs, path = _messages(spark, data_dir), run_dir(spark, "history_update")
+    early = F.col("ingest_ts").isNull() | (F.col("ingest_ts") < F.lit(cutoff))
+    for run, part in enumerate((early, ~early), 1):
+        history.take_in(msgs.filter(part), path, run)
+    return history.read_stays(spark, path)
+
+
 def room_occupancy(spark: SparkSession, data_dir: str, as_of: datetime = OCCUPANCY_AS_OF) -> DataFrame:
     return rooms.room_occupancy(_event_rows(spark, data_dir), as_of)
 
@@ -255,6 +280,11 @@ def overstay_alerts(spark: SparkSession, data_dir: str, as_of: datetime = ALERTS
     return _overstays(spark, data_dir, as_of)
 
 
+def stay_limit_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overstay limits against each person's own history of stays."""
+    return alerts.stay_limit_review(_stays(spark, data_dir), read_table(spark, data_dir, "stay_limits"))
+
+
 def _rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(use_utc(spark), data_dir, "visit_rules")
 

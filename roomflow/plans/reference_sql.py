@@ -192,6 +192,38 @@ TIME_IN_ROOMS_SQL = (
 FROM stays WHERE duration_s IS NOT NULL GROUP BY ALL"""
 )
 
+ACTIVITY_BOUTS_SQL = (
+    "WITH"
+    + _PARSED
+    + """, gaps AS (
+    SELECT *, coalesce(epoch(event_ts) - epoch(lag(event_ts) OVER w) >= 1800, true) AS starts
+    FROM accepted WINDOW w AS (PARTITION BY part_id ORDER BY event_ts)
+), numbered AS (
+    SELECT *, sum(starts::INTEGER) OVER (PARTITION BY part_id ORDER BY event_ts) AS bout FROM gaps
+)
+SELECT part_id, min(event_ts) AS started_at, max(event_ts) AS ended_at, count(*) AS entries, count(DISTINCT room) AS rooms
+FROM numbered GROUP BY part_id, bout"""
+)
+
+STAY_LIMIT_REVIEW_SQL = (
+    "WITH"
+    + _PARSED
+    + _ORDERED
+    + """, limited AS (
+    SELECT part_id, room, duration_s, coalesce(
+        (SELECT min(max_stay_s) FROM stay_limits l WHERE l.part_id = s.part_id AND l.room = s.room),
+        (SELECT min(max_stay_s) FROM stay_limits l WHERE l.part_id IS NULL AND l.room = s.room)) AS limit_s,
+        row_number() OVER (PARTITION BY part_id, room ORDER BY duration_s) AS place,
+        count(*) OVER (PARTITION BY part_id, room) AS n
+    FROM stays s WHERE duration_s IS NOT NULL
+), usual AS (
+    SELECT part_id, room, min(duration_s) AS usual_max_s FROM limited WHERE 100 * place >= 99 * n GROUP BY ALL
+)
+SELECT part_id, room, count(*) AS n_stays, max(limit_s) AS limit_s, count(*) FILTER (duration_s > limit_s) AS over_limit,
+       max(usual_max_s) AS usual_max_s, count(*) FILTER (duration_s > usual_max_s) AS over_usual
+FROM limited JOIN usual USING (part_id, room) GROUP BY part_id, room"""
+)
+
 _DECODED = r"""
 notices AS (
     SELECT DISTINCT ON (notice_id) notice_id, routing_key, body FROM movement_notices
@@ -218,6 +250,21 @@ LATEST_NOTIFIED_COUNTS_SQL = (
 FROM decoded WHERE day IS NOT NULL AND move_count IS NOT NULL GROUP BY ALL"""
 )
 
+NOTIFICATION_AUDIT_SQL = (
+    "WITH"
+    + _PARSED
+    + ","
+    + _DECODED
+    + """, told AS (
+    SELECT part_id, day, max(move_count) AS notified_count
+    FROM decoded WHERE day IS NOT NULL AND move_count IS NOT NULL GROUP BY ALL
+)
+SELECT part_id, day, move_count, notified_count,
+       CASE WHEN notified_count IS NULL THEN 'missing' WHEN move_count IS NULL THEN 'unfounded'
+            WHEN notified_count < move_count THEN 'behind' ELSE 'ahead' END AS status
+FROM counts FULL JOIN told USING (part_id, day) WHERE move_count IS DISTINCT FROM notified_count"""
+)
+
 # Query name -> reference SQL, for the queries stated above.
 REFERENCE_SQL = {
     "parse_messages": PARSE_MESSAGES_SQL,
@@ -235,6 +282,10 @@ REFERENCE_SQL = {
     "room_popularity": ROOM_POPULARITY_SQL,
     "room_occupancy": ROOM_OCCUPANCY_SQL,
     "stays": STAYS_SQL,
+    "history_update": STAYS_SQL,
+    "activity_bouts": ACTIVITY_BOUTS_SQL,
+    "stay_limit_review": STAY_LIMIT_REVIEW_SQL,
+    "notification_audit": NOTIFICATION_AUDIT_SQL,
     "room_changes": ROOM_CHANGES_SQL,
     "room_transitions": ROOM_TRANSITIONS_SQL,
     "time_in_rooms": TIME_IN_ROOMS_SQL,

@@ -31,6 +31,8 @@ from roomflow.streaming import alerts, live
 SHORT_LATENESS = "1 hour"
 # Lateness of the live alerts: how long they wait for out-of-order events.
 ALERT_LATENESS = "15 minutes"
+# Batches after which the count store is compacted.
+COMPACT_AFTER = 4
 
 
 def _messages(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -119,6 +121,17 @@ def result_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_counts(spark, f"{out}/counts")
 
 
+def compacted_store(messages: DataFrame, out: str, every: int = COMPACT_AFTER) -> DataFrame:
+    """Count the movements in a stream of queue messages into a store that is compacted as it grows.
+
+    Processes what is there and stops; another call with the same ``out`` goes on from there.
+    """
+    counts = live.running_daily_counts(live.accepted_events(messages))
+    _run(live.start(counts, live.compacting_sink(f"{out}/counts", every), f"{out}/checkpoint", trigger=None))
+    store.compact_counts(messages.sparkSession, f"{out}/counts")
+    return store.read_compacted_counts(messages.sparkSession, f"{out}/counts")
+
+
 def stream_accumulating_panes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:

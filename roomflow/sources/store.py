@@ -49,6 +49,55 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
     return latest_counts(read_batches(spark, path, COUNTS))
 
 
+# --- compaction ---------------------------------------------------------------
+#
+# A stream adds a folder with every batch, so a reader of an old store would
+# open ever more of them.  Compaction writes the latest counts of all batches
+# so far as one table beside the store, ``PATH-merged/upto=N``.  It counts only
+# once Spark has marked it finished; until then readers use what was there
+# before.  From then on they open that table and the batches after N.
+
+
+def finished(spark: SparkSession, path: str, name: str = "batch_id") -> list[int]:
+    """Numbers of the folders ``name=N`` below ``path`` that were written to their end, ascending."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    marks = hadoop_path(f"{path.rstrip('/')}/{name}=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found or [])
+
+
+def read_numbered(spark: SparkSession, path: str, schema: StructType, numbers: list[int], name: str = "batch_id") -> DataFrame:
+    """The rows of the folders ``name=N`` below ``path`` for the given numbers, with ``name`` as a column."""
+    schema = StructType([*schema.fields, StructField(name, LongType())])
+    if not numbers:
+        return spark.createDataFrame([], schema)
+    root = path.rstrip("/")
+    return spark.read.schema(schema).option("basePath", root).parquet(*[f"{root}/{name}={n}" for n in numbers])
+
+
+def merged_path(path: str) -> str:
+    return f"{path.rstrip('/')}-merged"
+
+
+def read_compacted_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Current daily counts from the last compaction of the store and the batches after it."""
+    merged = finished(spark, merged_path(path), "upto")[-1:]
+    later = [n for n in finished(spark, path) if n > max(merged, default=-1)]
+    known = read_numbered(spark, merged_path(path), COUNTS, merged, "upto").withColumnRenamed("upto", "batch_id")
+    return latest_counts(known.union(read_numbered(spark, path, COUNTS, later)))
+
+
+def compact_counts(spark: SparkSession, path: str) -> None:
+    """Merge all finished batches of a count store into one table; without new ones nothing is done.
+
+    Counts only grow from batch to batch, so one that arrives meanwhile and is already merged gives the same result
+    when it is read again.  The batch folders stay where they are, for the storage's own retention.
+    """
+    batches, merged = finished(spark, path), finished(spark, merged_path(path), "upto")
+    if batches and batches[-1] > max(merged, default=-1):
+        read_compacted_counts(spark, path).write.mode("overwrite").parquet(f"{merged_path(path)}/upto={batches[-1]}")
+
+
 # --- incremental upserts ----------------------------------------------------
 #
 # A merged count table is a set of named increments, the counts of the first

@@ -28,6 +28,8 @@ from roomflow.sources import store
 
 # Allowed lateness behind the largest event time seen (and the skew bound).
 LATENESS = "1000 days"
+# Time within which the stream reads all copies of a delivery, for the lag report.
+COPIES_WITHIN = "30 days"
 # Wire format of log lines: ``On d/m/yy, person P moved N times``.
 LOG_LINE = r"(?s)^On (-?[0-9]+)/(-?[0-9]+)/(-?[0-9]+), person (.*) moved (-?[0-9]+) times\z"
 
@@ -70,11 +72,12 @@ def unique_events(events: DataFrame) -> DataFrame:
 def running_lag(events: DataFrame, limit_s: int = quality.LAG_LIMIT_S) -> DataFrame:
     """Running lag report per UTC arrival day, from accepted rows.
 
-    Copies of a delivery are dropped by its arrival time, which moves the
-    watermark here, so events from long ago are reported like any other.
+    Copies of a delivery are dropped if the stream reads them within
+    COPIES_WITHIN of each other.  That is measured by the time of reading, so
+    no row is ever late, however long ago it arrived at the broker.
     """
-    arrived = events.filter(F.col("ingest_ts").isNotNull()).withWatermark("ingest_ts", LATENESS)
-    return quality.lag_report(arrived.dropDuplicates(["delivery_id", "ingest_ts"]), limit_s)
+    arrived = events.filter(F.col("ingest_ts").isNotNull()).withColumn("read_at", F.current_timestamp())
+    return quality.lag_report(arrived.withWatermark("read_at", COPIES_WITHIN).dropDuplicatesWithinWatermark(["delivery_id"]), limit_s)
 
 
 def latest_positions(events: DataFrame) -> DataFrame:
@@ -98,6 +101,17 @@ def parquet_sink(path: str, transform: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
+def compacting_sink(path: str, every: int) -> Sink:
+    """A count store that is compacted after every so many batches."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store.write_batch(batch, path, batch_id)
+        if (batch_id + 1) % every == 0:
+            store.compact_counts(batch.sparkSession, path)
+
+    return write
+
+
 def topic_sink(path: str) -> Sink:
     """The notification topic: encoded counts, one folder per batch."""
     return parquet_sink(path, notifications.encode_notifications)

@@ -8,6 +8,7 @@ and a restart from the checkpoint must neither lose nor double anything.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import random
 import time
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from roomflow.plans import batch, streams
 from roomflow.sources import store
-from roomflow.streaming import live
+from roomflow.streaming import alerts, live
 
 from conftest import assert_same_rows
 
@@ -248,6 +249,26 @@ def test_late_events_give_the_batch_alerts(spark, scratch_dir):
     assert_same_rows(live_rows.filter("part_id <> 'clock'").collect(), expected)
 
 
+def test_held_events_come_out_in_order_whatever_their_number(monkeypatch):
+    class Map(dict):
+        getValue, updateValue, removeKey = dict.get, dict.__setitem__, dict.__delitem__
+
+    monkeypatch.setattr(alerts, "SPAN_EVENTS", 20)
+    rng, spans, seen, expected = random.Random(2), Map(), [], []
+    held, watermark = alerts.HeldEvents(spans), 0
+    for _ in range(60):
+        new = [(watermark + 1 + rng.randrange(rng.choice([2_000, 10**7, 10**10])), rng.choice(["a", None]), None) for _ in range(rng.randrange(90))]
+        expected += new
+        held.add(new)
+        assert all(stored is None or len(json.loads(stored)) <= 20 or length == 1_000 for (_, length), (stored,) in spans.items())
+        watermark += rng.randrange(10**9)
+        for until, events in held.passed(watermark):
+            assert all(e[0] <= until for e in events)
+            seen += events
+    seen += [e for _, events in held.passed(10**12) for e in events]
+    assert seen == sorted(set(expected), key=lambda e: (e[0], e[1] or "")) and not spans
+
+
 def test_side_streams_restart_where_they_stopped(spark, scratch_dir):
     landing, whole = os.path.join(scratch_dir, "landing"), union_folder(os.path.join(scratch_dir, "whole"), FILES)
     jobs = {
@@ -276,6 +297,19 @@ def test_lag_stream_reports_events_from_long_ago(spark, scratch_dir):
     assert_same_rows(streams.stream_lag_report(spark, landing, max_files=1).collect(), batch.lag_report(spark, whole).collect())
 
 
+def test_lag_stream_reports_arrivals_from_years_ago(spark, scratch_dir):
+    def at(i, arrived):
+        return msg(i, f"p\n{arrived:%Y%m%d}\n{arrived:%H:%M:%S}\nHall", arrived + dt.timedelta(minutes=i))
+
+    new, old = dt.datetime(2023, 3, 6, tzinfo=UTC), dt.datetime(2020, 3, 1, tzinfo=UTC)
+    files = [[at(1, new)], [at(2, old), at(1, new)], [at(3, old)]]
+    landing, whole = os.path.join(scratch_dir, "landing"), union_folder(os.path.join(scratch_dir, "whole"), files)
+    for i in range(len(files)):  # each call goes on from the checkpoint of the one before
+        land(os.path.join(landing, str(i)), files[i : i + 1])
+        report = streams.stream_lag_report(spark, landing, out_dir=os.path.join(scratch_dir, "out"))
+    assert_same_rows(report.collect(), batch.lag_report(spark, whole).collect())
+
+
 def test_no_notice_is_too_late_for_the_subscriber(spark, scratch_dir):
     names = ["notice_id", "routing_key", "body", "published_ts"]
     late = [(2, "p", b"2023-01-30T23:59:59.999Z,4", dt.datetime(2023, 1, 30, tzinfo=UTC))]
