@@ -23,8 +23,6 @@ from roomflow.session import cut_lineage
 
 #: Labelled texts of each kind that are used at most; half of them fill the dictionaries, half calibrate the score.
 MOST_LABELLED = 3_000
-#: Bytes of one dictionary, and characters that one text gives to it.
-DICTIONARY_BYTES, EXCERPT_CHARS = 400_000, 1_000
 LEVEL = 3
 #: Penalty on the calibration's weights.
 RIDGE = 1.0
@@ -80,18 +78,15 @@ def train(labelled: DataFrame, docs: DataFrame) -> CompressionClassifier:
     """Learn from ``labelled`` (doc_id, label 0 or 1) and the texts of ``docs``.
 
     At most MOST_LABELLED texts of each label are used, picked by a hash of
-    their id.  Without texts of both labels every score is the share of good
+    their id, and each as a whole.  Without texts of both labels every score is the share of good
     labels, or 0.5 without any.
     """
     known = labelled.where("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"))
     picked = [known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED) for k in (0, 1)]
     few = F.broadcast(picked[0].union(picked[1]))  # bounded by MOST_LABELLED
     texts = cut_lineage(docs.select("doc_id", "text").join(few, "doc_id").withColumn("fit", F.xxhash64(F.col("doc_id"), F.lit(1)) % 2 == 0), "labelled")
-    # Any part of a text may tell its kind, so excerpts begin at a place picked by hash.
-    places = F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0)) + 1
-    begin = F.pmod(F.xxhash64("doc_id", F.lit(2)), places).cast("int") + 1
-    excerpts = texts.where("not fit").select("doc_id", "label", F.substring("text", begin, F.lit(EXCERPT_CHARS)).alias("text")).orderBy(F.xxhash64("doc_id")).toPandas()
-    content = ["\n".join(excerpts.text[excerpts.label == k].dropna()).encode()[:DICTIONARY_BYTES] for k in (1, 0)]
+    filling = texts.where("not fit").select("label", "text").orderBy(F.xxhash64("doc_id")).toPandas()  # at most MOST_LABELLED of each label
+    content = ["\n".join(filling.text[filling.label == k].dropna()).encode() for k in (1, 0)]
     counts = {r["label"]: r["count"] for r in texts.groupBy("label", "fit").count().where("fit").collect()}
     model = CompressionClassifier(*content, prior=counts.get(1, 0) / sum(counts.values()) if counts else 0.5)
     if min(map(len, content)) < 8 or len(counts) < 2:

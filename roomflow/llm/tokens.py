@@ -4,25 +4,23 @@ from __future__ import annotations
 
 import os
 import re
-from base64 import b64decode
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Tokenizer
 
-#: How byte-level BPE splits a text before it merges bytes, and the one mark in a text that is a token of its own.
-BYTE_BPE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-END_OF_TEXT = "<|endoftext|>"
 #: White space with the word after it.  No token of a byte-level or word-level BPE crosses from a word to the white
 #: space behind it, so these stretches can be encoded one by one.  Python alone counts U+001C to U+001F as white space.
 STRETCHES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 #: A blank behind white space; texts without one can simply be split at their blanks.
 RUN_OF_BLANKS = re.compile(r"\s ")
+#: Characters below this are single letters to every tokenizer here; later ones may combine.
+LATIN = 0x250
 #: Words remembered by each Python worker; the older half is forgotten when they are reached.
 REMEMBERED = 800_000
 #: Rows handed back at once, and characters encoded at once.
@@ -58,6 +56,12 @@ class WordEncoder:
 
     def __init__(self, path: str, remembered: int = REMEMBERED):
         self.tokenizer = Tokenizer.from_file(path)
+        # What the tokenizer makes of single letters and of the blank before a word, up to where letters can combine.
+        letters = {code: self._split(chr(code)) for code in range(LATIN) if chr(code).isalpha()}
+        self.letters = {code: parts[0] for code, parts in letters.items() if len(parts) == 1}
+        self.lead = self._split(" a")[0][: -len(self.letters[ord("a")])]
+        self.marks = {mark: self._bare(mark) for mark in ".,;:!?"} | {"": b""}
+        self.plain = re.compile(f"([{''.join(map(chr, self.letters))}]+)([.,;:!?]?)")
         self.half = max(1, remembered // 2)
         self.missing: list[tuple[str, bytearray]] = []
         self.old: dict[str, bytes] = {}
@@ -91,9 +95,30 @@ class WordEncoder:
         """Ids of a word that has no blank before it."""
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _split(self, text: str) -> list[str]:
+        """The parts in which the tokenizer looks for tokens."""
+        normalizer = self.tokenizer.normalizer
+        return [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
+
     def _fill(self) -> None:
-        """Encode the missing words together and put their ids into the buffers already handed out for them."""
-        missing, self.missing = self.missing, []
+        """Put the ids of the missing words into the buffers already handed out for them.
+
+        Most are plain words, some with a punctuation mark behind them.  These go straight to the tokenizer's model,
+        which spares the record of offsets that it keeps for texts; the others are encoded together.
+        """
+        found, self.missing = self.missing, []
+        missing, stems, model = [], {}, self.tokenizer.model
+        for word, buffer in found:
+            plain = self.plain.fullmatch(word)
+            if plain is None:
+                missing.append((word, buffer))
+                continue
+            stem, mark = plain.groups()
+            ids = stems.get(stem) or self.new.get(stem) or self.old.get(stem)
+            if not ids:
+                tokens = model.tokenize(self.lead + stem.translate(self.letters))
+                stems[stem] = ids = array("I", [t.id for t in tokens]).tobytes()
+            buffer += ids + self.marks[mark]
         for i in range(0, len(missing), 1000):
             words = missing[i : i + 1000]
             e = self.tokenizer.encode([" " + w for w, _ in words], is_pretokenized=True, add_special_tokens=False)
@@ -105,25 +130,9 @@ class WordEncoder:
                 start = end
 
 
-class RankEncoder:
-    """Encodes texts by a file of byte-pair ranks, with the ids that the same vocabulary gives in the tokenizers library."""
-
-    def __init__(self, path: str):
-        with open(path, "rb") as lines:
-            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        name = os.path.basename(path)
-        self.encoding = tiktoken.Encoding(name, pat_str=BYTE_BPE_SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        for text in texts:
-            yield self.encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes()
-
-
 @lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder | RankEncoder:
-    """The worker's encoder for one tokenizer file (ranks, if it ends in .tiktoken), kept from task to task."""
-    if path.endswith(".tiktoken"):
-        return RankEncoder(path)
+def encoder(path: str) -> WordEncoder:
+    """The worker's encoder for one tokenizer file, kept from task to task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task owns one core
     return WordEncoder(path)
 
