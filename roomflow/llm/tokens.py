@@ -33,16 +33,28 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class Words(dict):
-    """Ids by word; a word met for the first time gets an empty buffer, filled before the ids are used."""
+    """Ids by word.
+
+    Most words are plain ones, some with a punctuation mark behind them.  These go straight to the tokenizer's model,
+    which spares the record of offsets that it keeps for texts.  Any other word gets an empty buffer when it is met
+    for the first time; these are filled together before the ids are used.
+    """
 
     def __init__(self, encoder: WordEncoder):
         self.encoder = encoder
 
     def __missing__(self, word: str) -> bytes | bytearray:
-        ids = self.encoder.old.get(word)
+        encoder = self.encoder
+        ids = encoder.old.get(word)
         if ids is None:
-            ids = bytearray()
-            self.encoder.missing.append((word, ids))
+            plain = encoder.plain(word)
+            if plain is None:
+                ids = bytearray()
+                encoder.missing.append((word, ids))
+            elif plain[2]:
+                ids = self[plain[1]] + encoder.marks[plain[2]]
+            else:
+                ids = array("I", [t.id for t in encoder.tokenize(encoder.lead + word.translate(encoder.letters))]).tobytes()
         self[word] = ids
         return ids
 
@@ -60,8 +72,9 @@ class WordEncoder:
         letters = {code: self._split(chr(code)) for code in range(LATIN) if chr(code).isalpha()}
         self.letters = {code: parts[0] for code, parts in letters.items() if len(parts) == 1}
         self.lead = self._split(" a")[0][: -len(self.letters[ord("a")])]
-        self.marks = {mark: self._bare(mark) for mark in ".,;:!?"} | {"": b""}
-        self.plain = re.compile(f"([{''.join(map(chr, self.letters))}]+)([.,;:!?]?)")
+        self.marks = {mark: self._bare(mark) for mark in ".,;:!?"}
+        self.plain = re.compile(f"([{''.join(map(chr, self.letters))}]+)([.,;:!?]?)").fullmatch
+        self.tokenize = self.tokenizer.model.tokenize
         self.half = max(1, remembered // 2)
         self.missing: list[tuple[str, bytearray]] = []
         self.old: dict[str, bytes] = {}
@@ -101,24 +114,8 @@ class WordEncoder:
         return [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
 
     def _fill(self) -> None:
-        """Put the ids of the missing words into the buffers already handed out for them.
-
-        Most are plain words, some with a punctuation mark behind them.  These go straight to the tokenizer's model,
-        which spares the record of offsets that it keeps for texts; the others are encoded together.
-        """
-        found, self.missing = self.missing, []
-        missing, stems, model = [], {}, self.tokenizer.model
-        for word, buffer in found:
-            plain = self.plain.fullmatch(word)
-            if plain is None:
-                missing.append((word, buffer))
-                continue
-            stem, mark = plain.groups()
-            ids = stems.get(stem) or self.new.get(stem) or self.old.get(stem)
-            if not ids:
-                tokens = model.tokenize(self.lead + stem.translate(self.letters))
-                stems[stem] = ids = array("I", [t.id for t in tokens]).tobytes()
-            buffer += ids + self.marks[mark]
+        """Encode the missing words together and put their ids into the buffers already handed out for them."""
+        missing, self.missing = self.missing, []
         for i in range(0, len(missing), 1000):
             words = missing[i : i + 1000]
             e = self.tokenizer.encode([" " + w for w, _ in words], is_pretokenized=True, add_special_tokens=False)
