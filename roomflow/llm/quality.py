@@ -78,8 +78,8 @@ def train(labelled: DataFrame, docs: DataFrame) -> CompressionClassifier:
     """Learn from ``labelled`` (doc_id, label 0 or 1) and the texts of ``docs``.
 
     At most MOST_LABELLED texts of each label are used, picked by a hash of
-    their id, and each as a whole.  Without texts of both labels every score is the share of good
-    labels, or 0.5 without any.
+    their id, and each as a whole.  Without texts of both labels every score
+    is the share of good labels, or 0.5 without any.
     """
     known = labelled.where("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"))
     picked = [known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED) for k in (0, 1)]
