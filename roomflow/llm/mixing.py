@@ -64,22 +64,20 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     documents of an empty source are taken never.  ``docs`` needs the columns
     doc_id, text and source.
     """
-    sized = docs.select(F.struct("*").alias("doc"), F.col("source"), word_count(F.col("text")).alias("size")).select(
+    # Named sources begin with "=", so that null is a source of its own and rows can be joined by plain equality.
+    named = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source")
+    sized = docs.select(F.struct("*").alias("doc"), named, word_count(F.col("text")).alias("size")).select(
         "*",
         F.floor(F.log2(F.col("size") + 1) * 4).alias("_class"),
         F.xxhash64("doc.doc_id", "doc.text").alias("_hash"),
     )
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sizes, weights, share, most).withColumnRenamed("source", "_source")
-    ranked = number_within(sized, docs.count(), "source", "_class", "_hash", "_rank")
+    sizes = sized.groupBy("_source").agg(F.sum("size").alias("source_size"), F.first("doc.source").alias("source"))
+    targets = source_targets(sizes.drop("_source"), weights, share, most).withColumn("_source", named).drop("source")
+    ranked = number_within(sized, docs.count(), "_source", "_class", "_hash", "_rank", about=targets)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = random.Random(seed).random()
     crossed = F.floor(rate * (F.col("_rank") + 1) + offset) - F.floor(rate * F.col("_rank") + offset)
-    return (
-        # One row per source, so each source's documents are joined where they are.
-        ranked.join(targets, F.col("source").eqNullSafe(F.col("_source")))
-        .select("doc", "size", "source_size", "target", crossed.alias("copies"))
-    )
+    return ranked.select("doc", "size", "source_size", "target", crossed.alias("copies"))
 
 
 def mixed_documents(docs: DataFrame, **options: object) -> DataFrame:
