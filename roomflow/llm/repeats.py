@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomflow.session import cut_lineage
@@ -65,9 +65,10 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     Returns doc_id, n_words, n_removed and kept_text (the other words, joined
     by one blank) for every row.  Windows are judged on the input.  Null
     texts have no words.  Rows with a null doc_id stay whole and cause no
-    removal; rows that share a doc_id don't remove from each other.
+    removal; rows that share a doc_id don't remove from each other.  Rows are
+    told apart by doc_id and, within one, by a hash of the text.
     """
-    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("row"))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,7 +85,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     named = texts.where("doc_id is not null")
     sampled = cut_lineage(named.mapInArrow(sample, "half long, doc_id long, row long"), "half-windows")
     repeated = sampled.groupBy("half").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    candidates = sampled.join(repeated.select("half"), "half").groupBy("row").agg(F.collect_set("half").alias("halves"))
+    candidates = sampled.join(repeated.select("half"), "half").groupBy("doc_id", "row").agg(F.collect_set("half").alias("halves"))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,12 +103,14 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(a[new]), pa.array(b[new]), ids, rows, places], ["a", "b", "doc_id", "row", "places"])
 
     # Both joins with the texts read the same shuffled copy of them, and build their tables from the other side.
-    dealt = texts.repartition("row")
-    windows = dealt.join(candidates.hint("shuffle_hash"), "row").select("text", "halves", "doc_id", "row").mapInArrow(
+    dealt = texts.repartition("doc_id", "row")
+    windows = dealt.join(candidates.hint("shuffle_hash"), ["doc_id", "row"]).select("text", "halves", "doc_id", "row").mapInArrow(
         extend, "a long, b long, doc_id long, row long, places array<int>"
     )
-    first = F.min("doc_id").over(Window.partitionBy("a", "b").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0))
-    later = windows.withColumn("first", first).where("first < doc_id").groupBy("row").agg(F.flatten(F.collect_list("places")).alias("starts"))
+    # The minimum is combined before its shuffle and the join can split a hot window, however many documents hold it.
+    first = windows.groupBy("a", "b").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("a", "b", "low")
+    repeats = windows.join(first.hint("shuffle_hash"), ["a", "b"]).where("low < doc_id")
+    later = repeats.groupBy("doc_id", "row").agg(F.flatten(F.collect_list("places")).alias("starts"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,7 +130,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n), pa.array(removed), pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
 
     return (
-        dealt.join(later.hint("shuffle_hash"), "row", "left")
+        dealt.join(later.hint("shuffle_hash"), ["doc_id", "row"], "left")
         .select("doc_id", "text", "starts")
         .mapInArrow(keep, "doc_id long, n_words long, n_removed long, kept_text string")
     )
