@@ -65,7 +65,9 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     Returns doc_id, n_words, n_removed and kept_text (the other words, joined
     by one blank) for every row.  Windows are judged on the input.  Null
     texts have no words.  Rows with a null doc_id stay whole and cause no
-    removal; rows that share a doc_id don't remove from each other.
+    removal; rows that share a doc_id don't remove from each other.  Rows are
+    told apart by a hash; should two documents ever share one, their doc_ids
+    keep their passages apart.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
 
@@ -107,7 +109,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         extend, "a long, b long, doc_id long, row long, places array<int>"
     )
     first = F.min("doc_id").over(Window.partitionBy("a", "b").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0))
-    later = windows.withColumn("first", first).where("first < doc_id").groupBy("row").agg(F.flatten(F.collect_list("places")).alias("starts"))
+    later = windows.withColumn("first", first).where("first < doc_id").groupBy("row").agg(F.collect_list(F.struct("doc_id", "places")).alias("found"))
+    own = F.filter("found", lambda f: f["doc_id"] == F.col("doc_id"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,6 +131,6 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 
     return (
         dealt.join(later.hint("shuffle_hash"), "row", "left")
-        .select("doc_id", "text", "starts")
+        .select("doc_id", "text", F.flatten(F.transform(own, lambda f: f["places"])).alias("starts"))
         .mapInArrow(keep, "doc_id long, n_words long, n_removed long, kept_text string")
     )
