@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomflow.functions.sketches import approximate_distinct
+from roomflow.functions.sketches import approximate_distinct, distinct_sketch
 from roomflow.functions.times import utc_day
 
 SECONDS_PER_HOUR = 3_600
@@ -82,6 +82,20 @@ def room_popularity(events: DataFrame, approximate: bool = False) -> DataFrame:
     )
 
 
+def daily_visitors(events: DataFrame) -> DataFrame:
+    """Entries per room and UTC day, with a sketch of the visitors that merges into longer periods."""
+    return events.groupBy("room", utc_day(F.col("event_ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("entries"), distinct_sketch(F.col("part_id")).alias("visitors")
+    )
+
+
+def visitors_over(daily: DataFrame, period: str) -> DataFrame:
+    """Entries and distinct visitors per room and ``period`` from the rows of :func:`daily_visitors`."""
+    return daily.groupBy("room", F.trunc("day", period).alias("first_day")).agg(
+        F.sum("entries").alias("entries"), F.hll_sketch_estimate(F.hll_union_agg("visitors")).alias("visitors")
+    )
+
+
 def daily_activity_summary(counts: DataFrame, changes: DataFrame, events: DataFrame) -> DataFrame:
     """Per person and day: entries, real changes, distinct rooms, first and last event.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomflow.operators import alerts, messages, movement, notifications, profile, quality, rooms, stays
-from roomflow.plans import history
+from roomflow.plans import history, periods
 from roomflow.session import cut_lineage, run_dir, use_utc
 from roomflow.sources import csv_lines, store
 from roomflow.sources.tables import read_table
@@ -232,6 +232,25 @@ def activity_bouts(spark: SparkSession, data_dir: str, pause_s: int = BOUT_PAUSE
     return stays.activity_bouts(_events(spark, data_dir), pause_s)
 
 
+def _periods(spark: SparkSession, data_dir: str, cutoff: datetime) -> str:
+    """Two regular runs of the period reports, each over its own newly arrived messages."""
+    msgs, path = _messages(spark, data_dir), run_dir(spark, "periods")
+    early = F.col("ingest_ts").isNull() | (F.col("ingest_ts") < F.lit(cutoff))
+    for run, part in enumerate((early, ~early), 1):
+        periods.take_in(msgs.filter(part), path, run)
+    return path
+
+
+def monthly_room_popularity(spark: SparkSession, data_dir: str, cutoff: datetime = MERGE_CUTOFF) -> DataFrame:
+    """Entries and distinct visitors per room and month, merged from stored daily sketches."""
+    return periods.room_popularity(spark, _periods(spark, data_dir, cutoff))
+
+
+def monthly_lag_tails(spark: SparkSession, data_dir: str, cutoff: datetime = MERGE_CUTOFF) -> DataFrame:
+    """Median and tail lag per month of arrival, merged from stored daily sketches."""
+    return periods.lag_tails(spark, _periods(spark, data_dir, cutoff))
+
+
 def history_update(spark: SparkSession, data_dir: str, cutoff: datetime = MERGE_CUTOFF) -> DataFrame:
     """Two regular runs, each over its own newly arrived messages; returns the stored stays."""
     msgs, path = _messages(spark, data_dir), run_dir(spark, "history_update")
@@ -263,8 +282,8 @@ def room_popularity_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _event_rows(spark, data_dir)
-    return rooms.daily_activity_summary(_counts(spark, data_dir), stays.room_changes(rows), rows)
+    rows = _stored_events(spark, data_dir)
+    return rooms.daily_activity_summary(movement.daily_movement_counts(rows), stays.room_changes(rows), rows)
 
 
 # --- alerts -----------------------------------------------------------------

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomflow.operators import alerts, messages, movement, notifications, rooms, stays
-from roomflow.plans import history
+from roomflow.plans import history, periods
 from roomflow.sources import store
 from roomflow.streaming import live
 
@@ -203,6 +203,37 @@ def test_history_runs_equal_one_full_run(spark, scratch_dir, events, rows, cut):
         history.take_in(new, scratch_dir, run)  # the same messages again
 
 
+@pytest.mark.parametrize("period", ["week", "month"])
+def test_periods_merge_daily_sketches(spark, scratch_dir, rows, period):
+    """More than a sketch keeps exactly: 5,000 people who come back on several days and in both months."""
+    pick = random.Random(5)
+    came = [(str(pick.randrange(5000)), START + dt.timedelta(seconds=pick.randrange(50 * 86400)), pick.choice(ROOMS)) for _ in range(20_000)]
+    lags = [int(pick.expovariate(1 / 300)) for _ in came]
+    arrival = F.timestamp_seconds(F.unix_seconds(F.to_timestamp(F.substring_index(F.substring_index(F.col("body").cast("string"), "\n", 3), "\n", -2), "yyyyMMdd\nHH:mm:ss")) + F.get(F.lit(lags), F.col("delivery_id").cast("int")))
+    msgs = as_messages(spark, came).withColumn("ingest_ts", arrival).persist()
+    for run, part in ((1, "delivery_id % 3 = 0"), (2, "delivery_id % 3 > 0"), (2, "delivery_id % 3 > 0")):  # the last is repeated
+        periods.take_in(msgs.filter(part), scratch_dir, run)
+
+    def first_day(ts):
+        return day_of(ts).replace(day=1) if period == "month" else day_of(ts) - DAY * ts.weekday()
+
+    people, late = defaultdict(list), defaultdict(list)
+    for (person, ts, room), lag in zip(came, lags):
+        people[room, first_day(ts)].append(person)
+        late[first_day(ts + dt.timedelta(seconds=lag))].append(lag)
+    got = {(r.room, r.first_day): r for r in periods.room_popularity(spark, scratch_dir, period).collect()}
+    assert {k: r.entries for k, r in got.items()} == {k: len(v) for k, v in people.items()}
+    assert all(got[k].visitors == pytest.approx(len(set(v)), rel=0.03) for k, v in people.items())
+    tails = {r.first_day: r for r in periods.lag_tails(spark, scratch_dir, period).collect()}
+    assert tails.keys() == late.keys()
+    for day, found in late.items():
+        r = tails[day]
+        assert (r.messages, r.breaches, r.max_lag_s) == (len(found), sum(x >= 900 for x in found), max(found))
+        for share, value in ((0.5, r.p50_s), (0.95, r.p95_s), (0.99, r.p99_s)):
+            below, upto = (sum(x < value for x in found), sum(x <= value for x in found))
+            assert below / len(found) - 0.01 <= share <= upto / len(found) + 0.01
+
+
 def test_store_compaction(spark, scratch_dir):
     path, day = f"{scratch_dir}/counts", dt.date(2023, 3, 1)
 
