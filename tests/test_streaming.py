@@ -15,6 +15,7 @@ import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from roomflow.plans import batch, streams
@@ -321,3 +322,33 @@ def test_no_notice_is_too_late_for_the_subscriber(spark, scratch_dir):
         pq.write_table(table, os.path.join(folder, "movement_notices.parquet"))
         got = streams.notification_client(spark, os.path.join(scratch_dir, "landing"), out_dir=out)
     assert sorted(r["notice_id"] for r in got.collect()) == [1, 2]
+
+
+def test_streams_read_tables_that_are_folders_of_part_files(spark, scratch_dir):
+    tables, out = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "out")
+    parts = os.path.join(tables, "room_messages.parquet")
+    os.makedirs(parts)
+    whole = union_folder(os.path.join(scratch_dir, "whole"), FILES)
+    for i, rows in enumerate(FILES):  # each part lands after the stream took in the ones before
+        table = pa.Table.from_pylist([dict(zip(SCHEMA.names, r)) for r in rows], schema=SCHEMA)
+        pq.write_table(table, os.path.join(parts, f"part-{i:04d}.parquet"))
+        counts = streams.stream_daily_counts(spark, tables, out_dir=out)
+    assert_same_rows(counts.collect(), batch.daily_movement_counts(spark, whole).collect())
+
+
+FOLDER_JOBS = [
+    "movement_count_stream",
+]
+
+
+@pytest.mark.parametrize("job", FOLDER_JOBS)
+def test_job_gives_the_same_rows_from_part_files(spark, data_root, scratch_dir, job):
+    source = f"{data_root}/sf0.001"
+    for name in ("room_messages", "reading_lines", "movement_notices", "topic_bindings", "stay_limits", "visit_rules"):
+        table = pq.read_table(f"{source}/{name}.parquet")
+        half = table.num_rows // 2
+        os.mkdir(f"{scratch_dir}/{name}.parquet")
+        for i, part in enumerate((table.slice(0, half), table.slice(half))):
+            pq.write_table(part, f"{scratch_dir}/{name}.parquet/part-{i}.parquet")
+    run = getattr(streams, job)
+    assert_same_rows(run(spark, scratch_dir).collect(), run(spark, source).collect())
