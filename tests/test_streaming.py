@@ -339,6 +339,7 @@ def test_streams_read_tables_that_are_folders_of_part_files(spark, scratch_dir):
 FOLDER_JOBS = [
     "movement_count_stream",
     "notification_client",
+    "result_store",
 ]
 
 
