@@ -340,6 +340,7 @@ FOLDER_JOBS = [
     "movement_count_stream",
     "notification_client",
     "result_store",
+    "sensor_to_subscriber",
 ]
 
 
