@@ -341,6 +341,7 @@ FOLDER_JOBS = [
     "notification_client",
     "result_store",
     "sensor_to_subscriber",
+    "stream_accumulating_panes",
 ]
 
 
