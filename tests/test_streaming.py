@@ -342,6 +342,7 @@ FOLDER_JOBS = [
     "result_store",
     "sensor_to_subscriber",
     "stream_accumulating_panes",
+    "stream_daily_counts",
 ]
 
 
