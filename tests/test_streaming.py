@@ -343,6 +343,7 @@ FOLDER_JOBS = [
     "sensor_to_subscriber",
     "stream_accumulating_panes",
     "stream_daily_counts",
+    "stream_lag_report",
 ]
 
 
