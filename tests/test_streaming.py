@@ -344,6 +344,7 @@ FOLDER_JOBS = [
     "stream_accumulating_panes",
     "stream_daily_counts",
     "stream_lag_report",
+    "stream_fan_out",
 ]
 
 
