@@ -345,6 +345,7 @@ FOLDER_JOBS = [
     "stream_daily_counts",
     "stream_lag_report",
     "stream_fan_out",
+    "stream_late_data",
 ]
 
 
