@@ -346,6 +346,7 @@ FOLDER_JOBS = [
     "stream_lag_report",
     "stream_fan_out",
     "stream_late_data",
+    "stream_malformed_quarantine",
 ]
 
 
