@@ -347,6 +347,7 @@ FOLDER_JOBS = [
     "stream_fan_out",
     "stream_late_data",
     "stream_malformed_quarantine",
+    "stream_redelivery_dedup",
 ]
 
 
