@@ -348,6 +348,8 @@ FOLDER_JOBS = [
     "stream_late_data",
     "stream_malformed_quarantine",
     "stream_redelivery_dedup",
+    "stream_room_occupancy",
+    "live_alerts_stream",
 ]
 
 
