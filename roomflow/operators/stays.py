@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomflow.functions.times import SECONDS_PER_DAY, utc_day, whole_seconds_between
-from roomflow.plans.sizing import broadcast_if_small
+from roomflow.plans.sizing import broadcast_if_small, partitions_for
 from roomflow.session import cut_lineage
 
 DEFAULT_BUCKET_ROWS = 2_000_000
@@ -32,7 +32,7 @@ DEFAULT_BUCKET_ROWS = 2_000_000
 
 def bucketed(events: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Events with a ``bucket`` number that rises with time, partitioned by
-    (person, bucket).
+    (person, bucket) into as many partitions as their number asks for.
 
     The bucket is ``day * 86400 + slice``; a day is split into
     ``ceil(n / bucket_rows)`` equal slices, where ``n`` is the person's event
@@ -42,6 +42,7 @@ def bucketed(events: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataF
     """
     day_no = F.unix_date(utc_day(F.col("event_ts"))).cast("long")
     events = cut_lineage(events.withColumn("_day_no", day_no), "bucketed_events")
+    n_partitions = partitions_for(events)
     busy = (
         events.groupBy("part_id", "_day_no")
         .agg(F.count(F.lit(1)).alias("_n"))
@@ -53,7 +54,7 @@ def bucketed(events: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataF
     second_of_day = F.unix_seconds("event_ts") - F.col("_day_no") * SECONDS_PER_DAY
     piece = F.floor(second_of_day * slices / F.lit(SECONDS_PER_DAY))
     bucket = F.col("_day_no") * SECONDS_PER_DAY + piece
-    return events.withColumn("bucket", bucket).drop("_day_no", "_slices").repartition("part_id", "bucket")
+    return events.withColumn("bucket", bucket).drop("_day_no", "_slices").repartition(n_partitions, "part_id", "bucket")
 
 
 def _event_order():

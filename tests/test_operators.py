@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType, TimestampType
 
 from roomflow.operators import messages, movement, notifications, stays
+from roomflow.plans import batch, sizing
 from roomflow.functions.topics import matches_pattern, matches_pattern_col
 from roomflow.schemas import ROOM_MESSAGES
 
@@ -192,3 +193,11 @@ def test_csv_lines_fields_and_issues(spark):
         8: ("bad_quoting", None),
         9: ("bad_quoting", None),
     }
+
+
+def test_more_events_are_spread_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 10)
+    events = spark.range(1000).select(
+        (F.col("id") % 7).cast("string").alias("part_id"), F.timestamp_seconds(F.col("id") * 3600).alias("event_ts"), F.lit("hall").alias("room")
+    )
+    assert stays.bucketed(events).rdd.getNumPartitions() == 100
