@@ -201,3 +201,8 @@ def test_more_events_are_spread_over_more_tasks(spark, monkeypatch):
         (F.col("id") % 7).cast("string").alias("part_id"), F.timestamp_seconds(F.col("id") * 3600).alias("event_ts"), F.lit("hall").alias("room")
     )
     assert stays.bucketed(events).rdd.getNumPartitions() == 100
+
+
+def test_a_message_is_split_once(spark):
+    plan = messages.accepted_rows(frame(spark, [(b"p\n20230301\n1:1:1\nhall", INGEST)]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
