@@ -206,3 +206,8 @@ def test_more_events_are_spread_over_more_tasks(spark, monkeypatch):
 def test_a_message_is_split_once(spark):
     plan = messages.accepted_rows(frame(spark, [(b"p\n20230301\n1:1:1\nhall", INGEST)]))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(") == 1
+
+
+def test_missed_visits_read_the_messages_once(spark, data_root):
+    files = batch.missed_visit_alerts(spark, f"{data_root}/sf0.001").inputFiles()
+    assert files and not any("room_messages.parquet" in f for f in files)
