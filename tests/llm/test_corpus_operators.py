@@ -302,6 +302,12 @@ def test_long_words_and_many_numbers_take_little_time(spark):
     assert found[1] == found[2] == [] and [tuple(s) for s in found[3]] == [(0, 0, 1_000_004), (1_000_004, 0, 1_000_010)]
 
 
+def test_trees_learn_from_every_document(spark):
+    # secrets made up for the test, in more documents than a sample would hold
+    docs = spark.range(12_000).select(F.concat(F.lit("password=Zx81kq7ff9a"), F.col("id").cast("string")).alias("text"))
+    assert pii.met_examples(docs).groupBy("label").agg(F.sum("n")).collect() == [(1.0, 12_000)]
+
+
 def test_best_of_overlapping_spans(spark):
     pick = random.Random(6)
     rows = [[(s, s + pick.randrange(1, 9), pick.randrange(5) / 4) for s in (pick.randrange(60) for _ in range(n))] for n in range(25)]
