@@ -43,32 +43,36 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Headers (line 1 of each file, whatever its text) and empty lines are
     skipped.  ``issue`` is NULL for a good line, ``bad_quoting`` or
-    ``wrong_field_count`` otherwise.  A good line is one match of the
-    four-field pattern, whose groups are the fields, so the good-line test
-    and each field read the line once.
+    ``wrong_field_count`` otherwise.  A good line with quotes is one match of
+    the four-field pattern, whose groups are the fields.
     """
     return parse_data_lines(lines.filter((F.col("line_no") != 1) & (F.col("line") != "")))
 
 
 def parse_data_lines(data: DataFrame) -> DataFrame:
     """``parse_lines`` for lines already known to be neither headers nor empty."""
-    line = F.col("line")
-    well_quoted = line.rlike(WELL_QUOTED_LINE)
-    good = line.rlike(GOOD_LINE)
+    line, parts = F.col("line"), F.col("_parts")
+    # Most lines hold no quote: their fields are what stands between the commas, and only the others need the patterns.
+    split = data.withColumn("_parts", F.when(~F.contains(line, F.lit('"')), F.split(line, ",", -1)))
+    plain = parts.isNotNull()
+    well_quoted = plain | line.rlike(WELL_QUOTED_LINE)
+    good = F.when(plain, F.size(parts) == N_FIELDS).otherwise(line.rlike(GOOD_LINE))
     issue = F.when(~well_quoted, F.lit("bad_quoting")).when(~good, F.lit("wrong_field_count"))
     # separators are the commas left once every quoted field is removed
-    n_fields = F.when(well_quoted, F.size(F.split(F.regexp_replace(line, QUOTED_FIELD, ""), ",", -1)))
+    n_quoted = F.when(well_quoted, F.size(F.split(F.regexp_replace(line, QUOTED_FIELD, ""), ",", -1)))
+    n_fields = F.when(plain, F.size(parts)).otherwise(n_quoted)
     fields = [
-        F.when(good, _field_value(F.regexp_extract(line, GOOD_LINE, i + 1))).alias(f.name)
+        F.when(plain, F.when(good & (parts[i] != ""), parts[i]))
+        .when(good, _field_value(F.regexp_extract(line, GOOD_LINE, i + 1)))
+        .alias(f.name)
         for i, f in enumerate(READINGS.fields)
     ]
-    return data.select("*", n_fields.alias("n_fields"), issue.alias("issue"), *fields)
+    return split.select(*data.columns, n_fields.alias("n_fields"), issue.alias("issue"), *fields)
 
 
 def read_readings(lines: DataFrame) -> DataFrame:
     """Good data lines as readings: line_id and the four text fields."""
-    good = parse_lines(lines).filter(F.col("line").rlike(GOOD_LINE))
-    return good.select("line_id", *READINGS.fieldNames())
+    return parse_lines(lines).filter(F.col("issue").isNull()).select("line_id", *READINGS.fieldNames())
 
 
 def line_issues(lines: DataFrame) -> DataFrame:

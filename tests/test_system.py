@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 
 from roomflow.operators import alerts
 from roomflow.plans import batch, streams
+from roomflow.sources import csv_folder
 from roomflow.sources.csv_folder import load_csv_folder
 
 from conftest import assert_same_rows
@@ -123,6 +124,20 @@ def land(folder: str, part: str, first_id: int, lines: list[str]) -> None:
     pq.write_table(pa.table(columns), os.path.join(folder, part, "reading_lines.parquet"))
 
 
+def test_new_files_are_looked_up_many_at_a_time(spark, scratch_dir, monkeypatch):
+    folder = os.path.join(scratch_dir, "exports")
+    os.makedirs(folder)
+    for i in range(200):  # exports made up for the test
+        with open(os.path.join(folder, f"{i}.csv"), "w") as f:
+            f.write("id,date,time,room\np.1,20230501,10:00:00,hall\n")
+    usual = spark.conf.get(csv_folder.LOOK_UP_TASKS)
+    during = []
+    load = csv_folder._load_batch
+    monkeypatch.setattr(csv_folder, "_load_batch", lambda batch, *rest: (during.append(int(spark.conf.get(csv_folder.LOOK_UP_TASKS))), load(batch, *rest)))
+    assert load_csv_folder(spark, folder, os.path.join(scratch_dir, "loaded")).count() == 200
+    assert during == [4 * spark.sparkContext.defaultParallelism] and spark.conf.get(csv_folder.LOOK_UP_TASKS) == usual
+
+
 def test_whole_system_continues_after_a_stop(spark, scratch_dir):
     folder, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
     land(folder, "one", 0, ["h", "a.1,20230501,8:00:00,hall", "a.1,20230501,9:00:00,bath", "b.2,20230501,9:00:00,bath", "bad"])
