@@ -5,6 +5,8 @@ from __future__ import annotations
 import importlib
 import random
 
+from pyspark.sql import functions as F
+
 
 def test_stages_keep_their_promises(spark, data_root):
     pipeline = importlib.import_module("corpus_pipeline")
@@ -29,3 +31,21 @@ def test_one_row_of_each_group_stays(spark):
     kept = pipeline.keep_one_of_each_group(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (2, b), (1, c), (None, d)], key=str)
+
+
+def test_redaction_learns_from_every_document(spark, monkeypatch):
+    pipeline = importlib.import_module("corpus_pipeline")
+    met, seen = pipeline.pii.met_examples, []
+
+    def counted(docs):
+        examples = met(docs)
+        seen.append(examples.where("label = 1").agg(F.sum("n")).first()[0])
+        return examples
+
+    monkeypatch.setattr(pipeline.pii, "met_examples", counted)
+    # secrets made up for the test, in more documents than a sample would hold
+    text = F.concat(F.lit("password=Zx81kq7ff9a"), F.col("id").cast("string")).alias("text")
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), text, F.lit(0).cast("long").alias("n_chars"))
+    clean = pipeline.redact(spark, docs, "")
+    assert seen == [12_000]
+    assert clean.where("text = 'password=<SECRET>'").count() == 12_000
