@@ -55,6 +55,18 @@ def test_parse_and_classify_odd_bodies(spark):
     assert got[2].n_fields is None and got[2].part_id is None
 
 
+def test_deliveries_are_spread_by_their_number(spark, monkeypatch):
+    # Made-up messages; every third one has landed twice.
+    bodies = [(b"100123\n20230301\n1:0:%d\nKitchen" % (i % 60), INGEST) for i in range(900)]
+    once = frame(spark, bodies)
+    landed = once.union(once.filter("delivery_id % 3 = 0"))
+    monkeypatch.setattr(sizing, "TASK_ROWS", 50)
+    events = messages.keyed_events(landed)
+    in_task = events.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in in_task) == 900
+    assert max(r["count"] for r in in_task) <= 100, "a task holds more rows when there are more messages"
+
+
 def test_exact_text_and_copies(spark):
     # Made-up bodies: three different people by exact text, and one copy.
     bodies = [b"0100123\n20230301\n1:0:0\nKitchen", b"100123\n20230301\n1:0:0\nKitchen",
