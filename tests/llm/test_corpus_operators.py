@@ -222,6 +222,15 @@ def test_quality_is_learnt_from_all_parts_of_a_text(spark):
     assert all(words[0].encode() in part for words, part in ((good, model.good), (bad, model.bad)))
 
 
+def test_quality_is_calibrated_on_all_other_labelled_texts(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, text_of(i, 40)) for i in range(200)], "doc_id long, text string")
+    monkeypatch.setattr(quality, "MOST_FILLING", 10)
+    seen = []
+    monkeypatch.setattr(quality.CompressionClassifier, "calibrate", lambda model, measured: seen.append(measured.count()))
+    quality.train(docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("label")), docs)
+    assert seen == [200 - 2 * 10]
+
+
 def test_fingerprints_follow_the_text(docs, rows):
     got = spotsigs.fingerprint_with_edit(docs).toPandas().sort_values("doc_id").reset_index(drop=True)
     texts = [t or "" for _, t, *_ in rows]
