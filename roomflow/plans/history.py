@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 
 from roomflow.functions.times import utc_day
 from roomflow.operators import messages, movement, stays
+from roomflow.plans.sizing import partitions_for
+from roomflow.session import cut_lineage
 from roomflow.sources.store import COUNTS, finished, read_numbered
 
 MOMENT = "struct<event_ts:timestamp,room:string>"
@@ -49,8 +51,14 @@ def _of_days(events: DataFrame, person_days: DataFrame) -> DataFrame:
 
 
 def _day_rows(events: DataFrame) -> DataFrame:
-    """Per person and day the first event, the first one in another room, and the last."""
+    """Per person and day the first event, the first one in another room, and the last.
+
+    Persons move between many rooms a day, so there are nearly as many rows per room as events; they are stored and
+    then spread by their number.
+    """
     rooms = events.groupBy(*PERSON_DAY, "room").agg(F.min("event_ts").alias("event_ts"), F.max("event_ts").alias("_until"))
+    rooms = cut_lineage(rooms, "rooms-of-days")
+    rooms = rooms.repartition(partitions_for(rooms), *PERSON_DAY)
     opening = F.struct("event_ts", "room")
     first = F.min(opening).over(Window.partitionBy(*PERSON_DAY))
     return (
@@ -121,7 +129,8 @@ def take_in(new_messages: DataFrame, path: str, run: int) -> None:
 def _latest(spark: SparkSession, path: str, table: str) -> DataFrame:
     runs = finished(spark, f"{path}/changed", "run")
     latest = _read(spark, path, "changed", runs).groupBy(*PERSON_DAY).agg(F.max("run").alias("run"))
-    return _read(spark, path, table, runs).join(latest, [*PERSON_DAY, "run"])
+    rows = _read(spark, path, table, runs)
+    return rows.repartition(partitions_for(rows), *PERSON_DAY, "run").join(latest, [*PERSON_DAY, "run"])
 
 
 def read_stays(spark: SparkSession, path: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType, TimestampType
 
 from roomflow.operators import messages, movement, notifications, stays
-from roomflow.plans import batch, sizing
+from roomflow.plans import batch, history, sizing
 from roomflow.functions.topics import matches_pattern, matches_pattern_col
 from roomflow.schemas import ROOM_MESSAGES
 
@@ -215,6 +215,19 @@ def test_more_events_are_spread_over_more_tasks(spark, monkeypatch):
     assert stays.bucketed(events).rdd.getNumPartitions() == 100
 
 
+def test_more_rooms_a_day_are_spread_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 10)
+    events = spark.range(1000).select(
+        (F.col("id") % 7).cast("string").alias("part_id"),
+        F.timestamp_seconds(F.col("id") * 60).alias("event_ts"),
+        F.col("id").cast("string").alias("room"),
+        F.to_date(F.timestamp_seconds(F.col("id") * 60)).alias("day"),
+    )
+    days = history._day_rows(events)
+    assert days.rdd.getNumPartitions() == 100
+    assert days.count() == 7
+
+
 def test_a_message_is_split_once(spark):
     plan = messages.accepted_rows(frame(spark, [(b"p\n20230301\n1:1:1\nhall", INGEST)]))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(") == 1
